@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 INVOICE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 
+def _part(col: Column, i: int) -> Column:
+    return F.regexp_extract(col, INVOICE_TIME_PATTERN, i).cast("int")
+
+
 def parse_invoice_ts(col: Column) -> Column:
     """``M/d/yyyy H:mm`` text as a local timestamp (timestamp_ntz), else NULL.
 
@@ -16,12 +20,24 @@ def parse_invoice_ts(col: Column) -> Column:
     ``try_make_timestamp_ntz`` so the result never depends on the session
     time zone and impossible dates (month 13, 30 February) become NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, INVOICE_TIME_PATTERN, i).cast("int")
+    return F.when(
+        col.rlike(INVOICE_TIME_PATTERN),
+        F.try_make_timestamp_ntz(_part(col, 3), _part(col, 1), _part(col, 2), _part(col, 4), _part(col, 5), F.lit(0)),
+    )
+
 
+def invoice_instant(col: Column) -> Column:
+    """The invoice time as an instant (timestamp) whose UTC wall clock equals the text.
+
+    Event-time operators (watermarks, time windows) need instants; reading the
+    wall clock as UTC keeps hour windows aligned to the text's hours whatever
+    the session time zone.
+    """
     return F.when(
         col.rlike(INVOICE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp(
+            _part(col, 3), _part(col, 1), _part(col, 2), _part(col, 4), _part(col, 5), F.lit(0), F.lit("UTC")
+        ),
     )
 
 

@@ -34,3 +34,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by resolving the shared folder."""
     shared_root(spark)
+
+
+def stable_path(spark: SparkSession, name: str) -> str:
+    """A folder under ``spark.checkpoint.dir`` that keeps its name across restarts.
+
+    Used for tables and stream checkpoints that a rerun must find again.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{base.rstrip('/')}/kestrel-state/{name}"
