@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,13 +32,24 @@ def create_table_if_absent(spark: SparkSession, name: str, ddl: str, partitioned
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{part}")
 
 
-def replace_partitions(df: DataFrame, name: str) -> None:
-    """Insert ``df``, replacing only the table partitions that ``df`` holds.
+def replace_partition(df: DataFrame, name: str, partition: dict[str, str]) -> None:
+    """Overwrite one static partition of ``name`` with the rows of ``df``.
 
     Reloading the same source rewrites its partition instead of appending it
-    again, so a repeated or restarted load never doubles rows.
+    again, so a repeated or restarted load never doubles rows; other
+    partitions are untouched.
     """
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    for key, value in partition.items():
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", key) or not re.fullmatch(r"[A-Za-z0-9_.\-]+", value):
+            raise ValueError(f"unsafe partition spec {key}={value!r}")
+    view = f"_kestrel_load_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    try:
+        spec = ", ".join(f"{k} = '{v}'" for k, v in partition.items())
+        cols = ", ".join(f"`{c}`" for c in df.columns)
+        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:

@@ -57,11 +57,13 @@ class MergeableAggregate:
                 if keys:
                     for key, part in batch.groupby(keys, dropna=False, sort=False):
                         key = key if isinstance(key, tuple) else (key,)
+                        key = tuple(None if _missing(x) else x for x in key)
                         states[key] = reduce(states.get(key, zero()), part[list(inputs)])
                 else:
                     states[()] = reduce(states.get((), zero()), batch[list(inputs)])
             rows = [(*k, pickle.dumps(s)) for k, s in states.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_state"])
+            if rows:
+                yield pd.DataFrame(rows, columns=[*keys, "_state"])
 
         def final(group: pd.DataFrame) -> pd.DataFrame:
             state = zero()
@@ -81,6 +83,14 @@ class MergeableAggregate:
         return _one_row_even_if_empty(df, merged, name)
 
 
+def _missing(value: Any) -> bool:
+    """pandas reports a NULL group key as NaN; such keys go back to NULL."""
+    try:
+        return bool(pd.isna(value))
+    except (TypeError, ValueError):
+        return False
+
+
 def _one_row_even_if_empty(df: DataFrame, merged: DataFrame, name: str) -> DataFrame:
     """A global aggregate has one row; on empty input its value is NULL."""
     anchor = df.sparkSession.range(1).select(F.lit(0).alias("_anchor"))

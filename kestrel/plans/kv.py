@@ -36,8 +36,7 @@ def load_kv_table(spark: SparkSession, table: str, lines: DataFrame, source: str
     Returns the table's row count.
     """
     catalog.create_table_if_absent(spark, table, "key INT, value STRING, source STRING", ["source"])
-    rows = parse_kv_lines(lines, keep=()).withColumn("source", F.lit(source))
-    catalog.replace_partitions(rows, table)
+    catalog.replace_partition(parse_kv_lines(lines, keep=()), table, {"source": source})
     return spark.table(table).count()
 
 

@@ -83,8 +83,8 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     aggregate; only the one resulting schema string reaches the driver.
     """
     merged = (
-        json_lines.select(F.try_parse_json(F.col(line_col)).alias("v"))
-        .where(F.col("v").isNotNull())
+        json_lines.where(is_json_object(F.col(line_col)))
+        .select(F.try_parse_json(F.col(line_col)).alias("v"))
         .agg(F.schema_of_variant_agg("v"))
         .first()[0]
     )
