@@ -64,52 +64,60 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
 
     Returns one row per non-blank, non-header line with the typed fields, the
     line text (one trailing carriage return removed) and ``reason``: NULL for a
-    valid line, else the first failed rule. Parsing is pure column expressions,
-    so it runs in the scan's tasks with no shuffle.
+    valid line, else the first failed rule. Parsing is pure column expressions
+    in a few stacked projections (fields, then types, then the verdict), so it
+    runs in the scan's tasks with no shuffle and each stage compiles to
+    compact generated code.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    staged = csv_lines.select(
-        "file_name", "line_no", text.alias("line")
-    ).where((F.trim(F.col("line")) != "") & (F.col("line") != RETAIL_CSV_HEADER))
-    fields = F.split(F.col("line"), _UNQUOTED_COMMA, -1)
-    staged = staged.withColumn("_fields", fields)
-
-    def field(i: int) -> Column:
-        return _unquote(F.get(F.col("_fields"), i))
-
-    qty_text, date_text, price_text, cust_text = field(3), field(4), field(5), field(6)
-    quantity = F.when(is_signed_integer(qty_text), qty_text.try_cast("int"))
-    price_ok = price_text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    unit_price = F.when(price_ok, price_text.try_cast("double"))
-    invoice_ts = parse_invoice_ts(date_text)
-    cust_ok = (cust_text == "") | cust_text.rlike(r"^[+-]?[0-9]+(\.0*)?$")
-    customer_id = F.when(
-        cust_ok & (cust_text != ""), F.regexp_replace(cust_text, r"\.0*$", "").try_cast("bigint")
+    staged = csv_lines.select("file_name", "line_no", text.alias("line")).where(
+        (F.btrim(F.col("line"), F.lit(" \t")) != "") & (F.col("line") != RETAIL_CSV_HEADER)
+    )
+    split = staged.withColumn("_fields", F.split(F.col("line"), _UNQUOTED_COMMA, -1))
+    fields = split.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("_fields").alias("_n"),
+        *[_unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(8)],
+    )
+    qty, date, price, cust = F.col("_f3"), F.col("_f4"), F.col("_f5"), F.col("_f6")
+    price_ok = price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    cust_ok = (cust == "") | cust.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    typed = fields.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_n",
+        F.col("_f0").alias("invoice_no"),
+        F.col("_f1").alias("stock_code"),
+        F.when(F.col("_f2") != "", F.col("_f2")).alias("description"),
+        F.when(is_signed_integer(qty), qty.try_cast("int")).alias("quantity"),
+        parse_invoice_ts(date).alias("invoice_ts"),
+        F.when(price_ok, price.try_cast("double")).alias("unit_price"),
+        F.when(cust_ok & (cust != ""), F.regexp_replace(cust, r"\.0*$", "").try_cast("bigint")).alias("customer_id"),
+        (cust_ok & ((cust == "") | cust.rlike(r"^[+-]?[0-9]{1,18}(\.0*)?$"))).alias("_cust_ok"),
+        F.col("_f7").alias("country"),
     )
-    count = F.size(F.col("_fields"))
     reason = (
-        F.when(count != 8, F.concat(F.lit("expected 8 fields, found "), count.cast("string")))
-        .when(quantity.isNull(), F.lit("Quantity is not an integer"))
-        .when(unit_price.isNull(), F.lit("UnitPrice is not a decimal number"))
-        .when(invoice_ts.isNull(), F.lit("InvoiceDate is not M/d/yyyy H:mm"))
-        .when(~cust_ok | (customer_id.isNull() & (cust_text != "")), F.lit("CustomerID is not a whole number"))
+        F.when(F.col("_n") != 8, F.concat(F.lit("expected 8 fields, found "), F.col("_n").cast("string")))
+        .when(F.col("quantity").isNull(), F.lit("Quantity is not an integer"))
+        .when(F.col("unit_price").isNull(), F.lit("UnitPrice is not a decimal number"))
+        .when(F.col("invoice_ts").isNull(), F.lit("InvoiceDate is not M/d/yyyy H:mm"))
+        .when(~F.col("_cust_ok"), F.lit("CustomerID is not a whole number"))
     )
-
-    def text_or_null(col: Column) -> Column:
-        return F.when(col != "", col)
-
-    return staged.select(
+    return typed.select(
         "file_name",
         "line_no",
         "line",
-        field(0).alias("invoice_no"),
-        field(1).alias("stock_code"),
-        text_or_null(field(2)).alias("description"),
-        quantity.alias("quantity"),
-        invoice_ts.alias("invoice_ts"),
-        unit_price.alias("unit_price"),
-        customer_id.alias("customer_id"),
-        field(7).alias("country"),
+        "invoice_no",
+        "stock_code",
+        "description",
+        "quantity",
+        "invoice_ts",
+        "unit_price",
+        "customer_id",
+        "country",
         reason.alias("reason"),
     )
 
