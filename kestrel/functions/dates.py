@@ -10,7 +10,13 @@ INVOICE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-
 
 
 def _part(col: Column, i: int) -> Column:
-    return F.regexp_extract(col, INVOICE_TIME_PATTERN, i).cast("int")
+    """Field i (1 month, 2 day, 3 year, 4 hour, 5 minute) of text matching the pattern.
+
+    One split serves all five fields; Spark evaluates the repeated split once
+    per row (common subexpression elimination).
+    """
+    position = {1: 0, 2: 1, 3: 2, 4: 3, 5: 4}[i]
+    return F.get(F.split(col, "[/ :]", -1), position).cast("int")
 
 
 def parse_invoice_ts(col: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,14 +31,18 @@ def with_partition_index(df: DataFrame, name: str = "partition_index") -> DataFr
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows per non-empty partition with its share and its size relative to the mean."""
+    """Rows per non-empty partition with its share and its size relative to the mean.
+
+    The totals are a window over the per-partition counts, one row per
+    partition, so the final step is small however large the input is.
+    """
     counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.agg(F.sum("rows").alias("_total"), F.avg("rows").alias("_mean"))
-    return counts.crossJoin(F.broadcast(totals)).select(
+    everything = Window.partitionBy()
+    return counts.select(
         "partition",
         "rows",
-        (F.col("rows") / F.col("_total")).alias("share"),
-        (F.col("rows") / F.col("_mean")).alias("skew"),
+        (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
+        (F.col("rows") / F.avg("rows").over(everything)).alias("skew"),
     )
 
 

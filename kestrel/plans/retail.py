@@ -641,3 +641,41 @@ SELECT country, count(*) AS line_count, count(DISTINCT customer_id) AS customers
 FROM retail_lines GROUP BY country
 """
 
+
+
+def quantity_reduce(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
+    """Whole-table reductions of quantity: sum and maximum, a fold from ``seed``
+    (applied once, so the result does not depend on partitioning), and the
+    same fold through a user aggregate with separate update and merge steps."""
+    from kestrel.operators.udaf import MergeableAggregate
+
+    def update(state: int, batch) -> int:
+        return state + int(batch.iloc[:, 0].sum())
+
+    folded = MergeableAggregate(
+        zero=lambda: 0, reduce=update, merge=lambda a, b: a + b, finish=lambda s: s + seed, result_type="bigint"
+    )
+    lines = lines_of(spark, tables_dir).select("quantity")
+    native = lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("total_quantity"),
+        F.max("quantity").alias("max_quantity"),
+    ).withColumn("folded_total", F.col("total_quantity") + F.lit(seed))
+    merged = folded.apply(lines, [], ["quantity"], "aggregated_total")
+    merged = merged.select(F.coalesce("aggregated_total", F.lit(seed)).cast("bigint").alias("aggregated_total"))
+    one = F.lit(1).alias("_one")
+    return native.select("*", one).join(merged.select("*", one), "_one").drop("_one")
+
+
+QUANTITY_REDUCE_SQL = """
+SELECT count(*) AS lines, coalesce(sum(quantity), 0)::BIGINT AS total_quantity, max(quantity) AS max_quantity,
+       (coalesce(sum(quantity), 0) + 10)::BIGINT AS folded_total, (coalesce(sum(quantity), 0) + 10)::BIGINT AS aggregated_total
+FROM retail_lines
+"""
+
+
+def sorted_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines in a total order of a computed key: value (quantity * unit price) descending,
+    then invoice, stock code and arrival. Range-partitioned sort, no single-task step."""
+    lines = lines_of(spark, tables_dir).withColumn("value", line_value())
+    return lines.orderBy(F.desc("value"), "invoice_no", "stock_code", "received_at")
