@@ -70,27 +70,40 @@ def pagerank(
     rounds: int = 1,
     damping: float = 0.85,
     checkpoint_every: int = 4,
+    salt_buckets: int = 8,
 ) -> DataFrame:
     """Fixed-round rank: ``(1 - damping) + damping * sum(rank(u) / outdeg(u))``.
 
     Every vertex with an out-edge starts at 1.0. After a round only vertices
     that received a contribution keep a rank; rank sent to a vertex without
     out-edges stops there, and nothing is normalized. Returns ``(vertex, rank)``.
+
+    The edge table is persisted once, hash-partitioned by (source, salt) where
+    the salt is a hash of the target, so a source with a huge out-degree is
+    spread over ``salt_buckets`` tasks. Each round only the ranks move: they
+    are replicated once per salt and joined to the edges in place, and the
+    contributions are summed with a partial aggregate before their shuffle.
     """
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    salt = F.pmod(F.xxhash64("dst"), F.lit(salt_buckets)).cast("int")
     links = (
         edges.join(out_degree, "src")
-        .repartition("src")
+        .withColumn("salt", salt)
+        .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ranks = out_degree.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank"))
+    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
     try:
         for done in range(1, rounds + 1):
-            contributions = links.join(ranks, links["src"] == ranks["vertex"]).select(
+            spread = ranks.select(
+                F.col("vertex").alias("src"), F.explode(salts).alias("salt"), "rank"
+            )
+            contributions = links.join(spread, ["src", "salt"]).select(
                 F.col("dst"), (F.col("rank") / F.col("out_degree")).alias("share")
             )
             ranks = contributions.groupBy("dst").agg(

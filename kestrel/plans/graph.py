@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,16 @@ def degree_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, tables_dir: str, rounds: int = 1) -> DataFrame:
-    """Rank of link-graph vertices after ``rounds`` rounds (default one)."""
-    return graph.pagerank(edges_of(spark, tables_dir), rounds=rounds)
+    """Rank of link-graph vertices after ``rounds`` rounds (default one).
+
+    The parsed, de-duplicated edges are persisted so parsing runs once for
+    the out-degrees and the edge table.
+    """
+    edges = edges_of(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return graph.pagerank(edges, rounds=rounds)
+    finally:
+        edges.unpersist()
 
 
 def transitive_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
