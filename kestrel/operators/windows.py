@@ -95,6 +95,55 @@ def running_window(
     return spec.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    bucket_col: str,
+    order: Sequence[Column],
+    value_col: str,
+    *,
+    sum_col: str = "running_sum",
+    count_col: str = "running_count",
+    through_bucket_col: str | None = None,
+) -> DataFrame:
+    """Row-by-row running sum and count of ``value_col`` within each group.
+
+    ``order`` is the total order inside a group and must begin with
+    ``bucket_col`` (ascending), e.g. the day of a timestamp that ``order``
+    starts with. Each (group, bucket) is summed with its own small window, and
+    the totals of all earlier buckets are added from a per-bucket table, so a
+    group holding a large share of the rows is spread over its buckets'
+    tasks. The bucket totals are one row per (group, bucket).
+    ``through_bucket_col`` additionally receives the sum over all rows up to
+    and including the whole current bucket (a RANGE frame on the bucket).
+    """
+    keys = [*group_cols, bucket_col]
+    local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_local_sum", F.sum(value_col).over(local)).withColumn(
+        "_local_count", F.count(F.lit(1)).over(local)
+    )
+    totals = df.groupBy(*keys).agg(F.sum(value_col).alias("_b_sum"), F.count(F.lit(1)).alias("_b_count"))
+    before = Window.partitionBy(*group_cols).orderBy(F.col(bucket_col).asc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        *keys,
+        F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_off_sum"),
+        F.coalesce(F.sum("_b_count").over(before), F.lit(0)).alias("_off_count"),
+        "_b_sum",
+    )
+    key_struct = F.struct(*[F.col(c) for c in keys])
+    joined = rows.withColumn("_k", key_struct).join(
+        offsets.select(key_struct.alias("_k"), "_off_sum", "_off_count", "_b_sum"), "_k"
+    )
+    out = joined.withColumn(sum_col, F.col("_off_sum") + F.col("_local_sum")).withColumn(
+        count_col, F.col("_off_count") + F.col("_local_count")
+    )
+    if through_bucket_col:
+        out = out.withColumn(through_bucket_col, F.col("_off_sum") + F.col("_b_sum"))
+    return out.drop("_k", "_local_sum", "_local_count", "_off_sum", "_off_count", "_b_sum")
+
+
 def best_row_per_group(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

@@ -58,18 +58,29 @@ def age_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_age_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running sums of age per species: by value range (ties share) and row by row."""
+    """Running sums of age per species: by value range (ties share) and row by row.
+
+    Rows are summed per (species, age) in parallel and the totals of older
+    ages added from a small per-age table, so no species is sorted in one task.
+    """
     aged = animals_of(spark, tables_dir).where(F.col("age").isNotNull())
-    by_range = windows.running_window(["name"], [F.desc("age")], rows=False)
-    by_row = windows.running_window(["name"], [F.desc("age"), F.asc("line_no")], rows=True)
-    age = F.col("age").cast("bigint")
-    return aged.select(
+    running = windows.running_totals(
+        aged.withColumn("_bucket", -F.col("age")).withColumn("_age", F.col("age").cast("bigint")),
+        ["name"],
+        "_bucket",
+        [F.col("_bucket"), F.col("line_no")],
+        "_age",
+        sum_col="row_sum",
+        count_col="_rows",
+        through_bucket_col="range_sum",
+    )
+    return running.select(
         "line_no",
         "name",
         "age",
-        F.sum(age).over(by_range).alias("range_sum"),
-        F.sum(age).over(by_row).alias("row_sum"),
-        F.avg(age.cast("double")).over(by_row).alias("row_avg"),
+        "range_sum",
+        "row_sum",
+        (F.col("row_sum") / F.col("_rows")).alias("row_avg"),
     )
 
 

@@ -401,7 +401,9 @@ WHERE rn = 1
 def customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total and mean of invoice value per customer, invoice by invoice.
 
-    Lines are summed per invoice first, so the window sorts invoices, not lines.
+    Lines are summed per invoice first, so only invoices are ordered; each
+    customer's invoices are summed per day in parallel and earlier days'
+    totals added from a per-day table, so one busy customer is not one task.
     """
     lines = with_ts(lines_of(spark, tables_dir)).where(
         F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()
@@ -409,16 +411,22 @@ def customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     invoices = lines.groupBy("customer_id", "invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"), F.sum(line_value()).alias("invoice_value")
     )
-    w = windows.running_window(
-        ["customer_id"], [F.col("invoice_ts"), F.col("invoice_no")], rows=True
+    running = windows.running_totals(
+        invoices.withColumn("_day", F.to_date("invoice_ts")),
+        ["customer_id"],
+        "_day",
+        [F.col("_day"), F.col("invoice_ts"), F.col("invoice_no")],
+        "invoice_value",
+        sum_col="running_value",
+        count_col="_invoices",
     )
-    return invoices.select(
+    return running.select(
         "customer_id",
         "invoice_no",
         "invoice_ts",
         "invoice_value",
-        F.sum("invoice_value").over(w).alias("running_value"),
-        F.avg("invoice_value").over(w).alias("running_avg"),
+        "running_value",
+        (F.col("running_value") / F.col("_invoices")).alias("running_avg"),
     )
 
 

@@ -197,3 +197,29 @@ def test_sort_within_partitions_has_no_global_exchange(spark, sf001):
     total = retail.sorted_by_customer(spark, sf001, total=True)
     keys = [(r["customer_id"], r["received_at"]) for r in total.select("customer_id", "received_at").collect()]
     assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or 0, k[1]))
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_running_totals_match_brute_force(spark, partitions):
+    rnd = random.Random(9)
+    # A hot group spread over many buckets, a NULL group, ties inside buckets.
+    rows = [("hot", rnd.randint(0, 9), i, rnd.randint(-5, 20)) for i in range(300)]
+    rows += [(None, rnd.randint(0, 2), 1000 + i, rnd.randint(0, 5)) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, b int, seq int, v int").repartition(partitions)
+    got = windows.running_totals(
+        df, ["g"], "b", [F.col("b"), F.col("seq")], "v", through_bucket_col="through"
+    ).collect()
+    by_group = defaultdict(list)
+    for g, b, seq, v in rows:
+        by_group[g].append((b, seq, v))
+    want = {}
+    for g, items in by_group.items():
+        items.sort()
+        total = 0
+        for n, (b, seq, v) in enumerate(items, start=1):
+            total += v
+            through = sum(x[2] for x in items if x[0] <= b)
+            want[(g, seq)] = (total, n, through)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["running_sum"], r["running_count"], r["through"]) == want[(r["g"], r["seq"])]
