@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.joins import BROADCAST_ROW_LIMIT
 from kestrel.session import ensure_checkpoint_dir
 
 
@@ -122,7 +123,9 @@ class ClosureLimitExceeded(RuntimeError):
     """The closure did not reach its fixed point within the allowed rounds."""
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def transitive_closure(
+    edges: DataFrame, max_rounds: int = 1000, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.
 
     Semi-naive iteration: each round extends only the pairs found in the
@@ -133,15 +136,17 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     base = edges.select("src", "dst").distinct()
-    step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next")).repartition("mid")
-    step = step.persist(StorageLevel.MEMORY_AND_DISK)
+    step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+    small = step.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
+    step = (step if small else step.repartition("mid")).persist(StorageLevel.MEMORY_AND_DISK)
+    step_side = F.broadcast(step) if small else step
     known = base.checkpoint(eager=True)
     frontier = known
     rounds_done = 0
     try:
         for _ in range(max_rounds):
             extended = (
-                frontier.join(step, frontier["dst"] == step["mid"])
+                frontier.join(step_side, frontier["dst"] == step_side["mid"])
                 .select(F.col("src"), F.col("next").alias("dst"))
                 .distinct()
             )

@@ -90,11 +90,12 @@ def _closure_model(edges):
         pairs |= new
 
 
-def test_transitive_closure_matches_model(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_transitive_closure_matches_model(spark, broadcast_limit):
     rnd = random.Random(5)
     edges = [(str(rnd.randint(0, 12)), str(rnd.randint(0, 12))) for _ in range(25)] + [("a", "a"), ("x", "y")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {(r["src"], r["dst"]) for r in graph.transitive_closure(df).collect()}
+    got = {(r["src"], r["dst"]) for r in graph.transitive_closure(df, broadcast_row_limit=broadcast_limit).collect()}
     assert got == _closure_model(edges)
 
 
