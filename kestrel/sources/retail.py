@@ -48,8 +48,10 @@ def with_invoice_ts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("invoice_ts", parse_invoice_ts(F.col("invoice_date")))
 
 
-# A comma outside double quotes: followed by an even number of quotes to the end.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field and the comma or line start before it: a double-quoted field
+# (with "" for a quote) or a run of non-commas. Matching fields left to right
+# is linear in the line length.
+_CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:
@@ -73,7 +75,7 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
     staged = csv_lines.select("file_name", "line_no", text.alias("line")).where(
         (F.btrim(F.col("line"), F.lit(" \t")) != "") & (F.col("line") != RETAIL_CSV_HEADER)
     )
-    split = staged.withColumn("_fields", F.split(F.col("line"), _UNQUOTED_COMMA, -1))
+    split = staged.withColumn("_fields", F.regexp_extract_all(F.col("line"), F.lit(_CSV_FIELD), 1))
     fields = split.select(
         "file_name",
         "line_no",
