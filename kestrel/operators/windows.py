@@ -118,24 +118,25 @@ def running_totals(
     and including the whole current bucket (a RANGE frame on the bucket).
     """
     keys = [*group_cols, bucket_col]
-    local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_local_sum", F.sum(value_col).over(local)).withColumn(
+    keyed = df.withColumn("_k", F.struct(*[F.col(c) for c in keys]))
+    # Rows are shuffled once, on the (group, bucket) struct; the join below
+    # reuses that partitioning and moves only the small offsets table.
+    local = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = keyed.withColumn("_local_sum", F.sum(value_col).over(local)).withColumn(
         "_local_count", F.count(F.lit(1)).over(local)
     )
-    totals = df.groupBy(*keys).agg(F.sum(value_col).alias("_b_sum"), F.count(F.lit(1)).alias("_b_count"))
-    before = Window.partitionBy(*group_cols).orderBy(F.col(bucket_col).asc()).rowsBetween(
+    totals = keyed.groupBy("_k").agg(F.sum(value_col).alias("_b_sum"), F.count(F.lit(1)).alias("_b_count"))
+    group_key = F.struct(*[F.col("_k")[c] for c in group_cols])
+    before = Window.partitionBy(group_key).orderBy(F.col("_k")[bucket_col].asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *keys,
+        "_k",
         F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_off_sum"),
         F.coalesce(F.sum("_b_count").over(before), F.lit(0)).alias("_off_count"),
         "_b_sum",
     )
-    key_struct = F.struct(*[F.col(c) for c in keys])
-    joined = rows.withColumn("_k", key_struct).join(
-        offsets.select(key_struct.alias("_k"), "_off_sum", "_off_count", "_b_sum"), "_k"
-    )
+    joined = rows.join(offsets, "_k")
     out = joined.withColumn(sum_col, F.col("_off_sum") + F.col("_local_sum")).withColumn(
         count_col, F.col("_off_count") + F.col("_local_count")
     )
