@@ -80,7 +80,7 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     """Struct type (DDL) merging the schemas of all well-formed JSON objects, inferred on the cluster.
 
     Each line is parsed as a variant and the per-row schemas are merged by an
-    aggregate; only the one resulting schema string reaches the driver.
+    aggregate; only the one resulting schema string reaches the Spark driver.
     """
     merged = (
         json_lines.where(is_json_object(F.col(line_col)))

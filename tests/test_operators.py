@@ -106,6 +106,7 @@ def test_transitive_closure_refuses_partial_result(spark):
 
 
 def test_edge_line_parsing(spark):
+    # Made-up edge-list lines for the test, with comments and malformed lines.
     lines = ["1 2", " 3\t\t4  ", "", "# c", "5", "6 7 8", "1 2"]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
     parsed = graph.parse_edge_lines(df)

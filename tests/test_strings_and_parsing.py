@@ -88,6 +88,7 @@ def test_retail_csv_rules(spark):
 
 
 def test_person_line_classes(spark):
+    # Made-up people lines for the test, with headers, blanks and bad ages.
     lines = ["Ann,30,chef", " Name , AGE ,role", "", "   ", "Bob, 41 ,nurse,extra", "Cy,x,baker", "Di,12", "Ed,99999999999,cook", "Fa,-7,a,,"]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
     rows = {r["line_no"]: r for r in classify_person_lines(df).collect()}
@@ -99,6 +100,7 @@ def test_person_line_classes(spark):
 
 
 def test_kv_lines(spark):
+    # Made-up key/value lines for the test, including malformed keys.
     lines = ["1\u0001val_1", "x12\u0001v", "\u0001empty key", " 3\u0001v", "4 val_4", "5\u0001", "-6\u0001a\u0001b"]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
     got = [(r["key"], r["value"]) for r in parse_kv_lines(df).orderBy("line_no").collect()]
@@ -106,6 +108,7 @@ def test_kv_lines(spark):
 
 
 def test_json_people_inference_and_corrupt_lines(spark):
+    # Made-up JSON lines for the test; one is deliberately truncated.
     lines = ['{"name": "A\\u00e9", "age": 3, "tags": ["x"]}', '{"age": null, "address": {"town": "T", "zip": "1"}}', '{"name": "trunc', "", "[1, 2]"]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
     ddl = infer_json_schema(df)
