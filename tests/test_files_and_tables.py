@@ -97,13 +97,18 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
     os.makedirs(local_source)
     ingest_table, ingest_ckpt = scratch_path(spark, "ing"), scratch_path(spark, "ing-ckpt")
     hourly_table, hourly_ckpt = scratch_path(spark, "hr"), scratch_path(spark, "hr-ckpt")
+    late_table, late_ckpt = scratch_path(spark, "late"), scratch_path(spark, "late-ckpt")
     # First run sees half of the files, the restart sees the rest.
     for part in (staged[:3], staged[3:]):
         for path in part:
             os.link(path, os.path.join(local_source, os.path.basename(path)))
         ingested = retail_stream.ingest(spark, source, ingest_table, ingest_ckpt)
         hourly = retail_stream.hourly_country(spark, source, hourly_table, hourly_ckpt)
+        late = retail_stream.late_lines_stream(spark, source, late_table, late_ckpt)
     assert ingested.count() == lines.count()
+    from kestrel.plans import retail
+
+    assert_same_bag(late.collect(), retail.late_lines_of(lines).collect(), label="late lines on the stream")
     want = duck_rows(
         sf001,
         """
