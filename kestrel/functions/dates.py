@@ -50,3 +50,13 @@ def invoice_instant(col: Column) -> Column:
 def parse_invoice_date(col: Column) -> Column:
     """Calendar date of ``M/d/yyyy H:mm`` text, NULL when it does not parse."""
     return F.to_date(parse_invoice_ts(col))
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a local time (timestamp_ntz), independent of time zones."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Wall-clock hours from ``start`` to ``end`` (local times) as a double."""
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)

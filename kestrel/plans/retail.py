@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import parse_invoice_date, parse_invoice_ts
+from kestrel.functions.dates import hour_start, hours_between, parse_invoice_date, parse_invoice_ts
 from kestrel.operators import windows
 from kestrel.sources.retail import (
     LINE_IDENTITY,
@@ -586,11 +586,7 @@ GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price
 def late_lines_of(lines: DataFrame, allowed_hours: int = 24) -> DataFrame:
     """Lines that arrive more than ``allowed_hours`` after their hourly window closes."""
     ts = with_ts(lines).where(F.col("invoice_ts").isNotNull())
-    window_end = F.date_trunc("hour", F.col("invoice_ts")) + F.expr("INTERVAL 1 HOUR")
-    ts = ts.withColumn("_window_end", window_end.cast("timestamp_ntz"))
-    delay_seconds = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("_window_end").cast("timestamp")
-    )
+    ts = ts.withColumn("_window_end", hour_start(F.col("invoice_ts")) + F.expr("INTERVAL 1 HOUR"))
     late = ts.where(
         F.col("received_at") > F.col("_window_end") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
     )
@@ -601,7 +597,7 @@ def late_lines_of(lines: DataFrame, allowed_hours: int = 24) -> DataFrame:
         "country",
         "invoice_ts",
         "received_at",
-        (delay_seconds / F.lit(3_600_000_000.0)).alias("delay_hours"),
+        hours_between(F.col("_window_end"), F.col("received_at")).alias("delay_hours"),
     )
 
 

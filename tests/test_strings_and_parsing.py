@@ -125,3 +125,16 @@ def test_conform_rejects_missing_columns(spark):
     assert conform(df, "name string, age bigint").schema.simpleString() == "struct<name:string,age:bigint>"
     with pytest.raises(ValueError):
         conform(df, "name string, height int")
+
+
+def test_hour_windows_ignore_the_session_time_zone(spark):
+    from kestrel.functions.dates import hour_start, hours_between
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS a, timestamp_ntz'2026-03-08 05:30:00' AS b")
+        row = df.select(hour_start(F.col("a")).alias("h"), hours_between(F.col("a"), F.col("b")).alias("d")).first()
+        assert row["h"] == dt.datetime(2026, 3, 8, 2, 0) and row["d"] == 3.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
