@@ -57,6 +57,14 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a local time's wall clock (no time zone applied)."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return F.unix_micros(
+        F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC"))
+    )
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Wall-clock hours from ``start`` to ``end`` (local times) as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(3_600_000_000.0)
