@@ -346,28 +346,24 @@ def label(names, ages):
 def udf_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User functions registered by name for SQL and applied directly as columns.
 
-    Both paths run the same Arrow-batched functions; the SQL result is returned
-    after checking that it equals the column result row for row.
+    Both forms are evaluated in the same pass over Arrow batches; a row where
+    they disagree fails the job instead of a second comparison job.
     """
     spark.udf.register("name_length", name_length)
     spark.udf.register("age_plus_one", age_plus_one)
     spark.udf.register("label", label)
-    people = people_of(spark, tables_dir)
-    people.createOrReplaceTempView("udf_people")
+    people_of(spark, tables_dir).createOrReplaceTempView("udf_people")
     by_sql = spark.sql(
-        "SELECT line_no, name_length(name) AS name_length, age_plus_one(age) AS age_plus_one, "
+        "SELECT line_no, name, age, name_length(name) AS name_length, age_plus_one(age) AS age_plus_one, "
         "label(name, age) AS label FROM udf_people"
     )
-    by_column = people.select(
-        "line_no",
-        name_length("name").alias("name_length"),
-        age_plus_one("age").alias("age_plus_one"),
-        label("name", "age").alias("label"),
+    agree = (
+        F.col("name_length").eqNullSafe(name_length("name"))
+        & F.col("age_plus_one").eqNullSafe(age_plus_one("age"))
+        & F.col("label").eqNullSafe(label("name", "age"))
     )
-    mismatches = by_sql.exceptAll(by_column).limit(1).count()
-    if mismatches:
-        raise AssertionError("registered and direct user functions disagree")
-    return by_sql
+    checked = by_sql.where(F.assert_true(agree, "registered and direct user functions disagree").isNull())
+    return checked.select("line_no", "name_length", "age_plus_one", "label")
 
 
 UDF_LABELS_SQL = f"""
