@@ -33,14 +33,18 @@ def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 
-def purchase_ranking_of(lines: DataFrame) -> DataFrame:
-    """Rank each known customer's lines of a day by quantity, three ways.
+def known_purchase_days(lines: DataFrame) -> DataFrame:
+    """Lines of known customers as (customer_id, date, quantity).
 
-    Lines with an unreadable date form one NULL-date group per customer.
+    Lines with an unreadable date keep a NULL date and form one group per customer.
     """
-    known = lines.where(F.col("customer_id").isNotNull()).select(
+    return lines.where(F.col("customer_id").isNotNull()).select(
         "customer_id", parse_invoice_date(F.col("invoice_date")).alias("date"), "quantity"
     )
+
+
+def rank_purchases(known: DataFrame) -> DataFrame:
+    """Rank each customer's lines of a day by quantity, three ways, with the day's maximum."""
     ranked = windows.rank_within_groups(
         known,
         ["customer_id", "date"],
@@ -61,15 +65,20 @@ def purchase_ranking_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def purchase_ranking_of(lines: DataFrame) -> DataFrame:
+    """Daily quantity ranking per customer of any invoice-line DataFrame."""
+    return rank_purchases(known_purchase_days(lines))
+
+
 def purchase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily quantity ranking per customer over the cached, declared-type lines.
+    """Daily quantity ranking per customer over the declared-type lines.
 
-    The pruned lines are persisted (memory, then disk) so further aggregates
-    of the same run read them once.
+    The known customers' lines, pruned to three columns with the date already
+    parsed, are persisted (memory, then disk): the ranking reads them twice
+    (counts and rows), and further aggregates of the same run read them too.
     """
-    lines = lines_of(spark, tables_dir).select("customer_id", "invoice_date", "quantity")
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    return purchase_ranking_of(lines)
+    known = known_purchase_days(lines_of(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return rank_purchases(known)
 
 
 PURCHASE_RANKING_SQL = f"""
