@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 INVOICE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 
-def _part(col: Column, i: int) -> Column:
-    """Field i (1 month, 2 day, 3 year, 4 hour, 5 minute) of text matching the pattern.
+def _fields(col: Column) -> list[Column]:
+    """Year, month, day, hour and minute of invoice time text, as ints.
 
-    One split serves all five fields; Spark evaluates the repeated split once
-    per row (common subexpression elimination).
+    One split serves all five fields. Only the year is gated by the full
+    pattern check, so the split and casts are evaluated unconditionally and
+    Spark computes the repeated split once per row (common subexpression
+    elimination); a NULL year makes the whole timestamp NULL.
     """
-    position = {1: 0, 2: 1, 3: 2, 4: 3, 5: 4}[i]
-    return F.get(F.split(col, "[/ :]", -1), position).cast("int")
+    parts = F.split(col, "[/ :]", -1)
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    return [F.when(col.rlike(INVOICE_TIME_PATTERN), part(2)), part(0), part(1), part(3), part(4)]
 
 
 def parse_invoice_ts(col: Column) -> Column:
@@ -26,10 +32,7 @@ def parse_invoice_ts(col: Column) -> Column:
     ``try_make_timestamp_ntz`` so the result never depends on the session
     time zone and impossible dates (month 13, 30 February) become NULL.
     """
-    return F.when(
-        col.rlike(INVOICE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(_part(col, 3), _part(col, 1), _part(col, 2), _part(col, 4), _part(col, 5), F.lit(0)),
-    )
+    return F.try_make_timestamp_ntz(*_fields(col), F.lit(0))
 
 
 def invoice_instant(col: Column) -> Column:
@@ -39,12 +42,7 @@ def invoice_instant(col: Column) -> Column:
     wall clock as UTC keeps hour windows aligned to the text's hours whatever
     the session time zone.
     """
-    return F.when(
-        col.rlike(INVOICE_TIME_PATTERN),
-        F.try_make_timestamp(
-            _part(col, 3), _part(col, 1), _part(col, 2), _part(col, 4), _part(col, 5), F.lit(0), F.lit("UTC")
-        ),
-    )
+    return F.try_make_timestamp(*_fields(col), F.lit(0), F.lit("UTC"))
 
 
 def parse_invoice_date(col: Column) -> Column:
