@@ -225,3 +225,32 @@ def test_running_totals_match_brute_force(spark, partitions):
     assert len(got) == len(rows)
     for r in got:
         assert (r["running_sum"], r["running_count"], r["through"]) == want[(r["g"], r["seq"])]
+
+
+def test_native_aggregate_integer_mean(spark):
+    from kestrel.operators.udaf import NativeAggregate
+
+    mean = NativeAggregate(
+        state={"s": F.sum("v"), "n": F.count("v")},
+        finish=lambda c: F.when(c["n"] > 0, F.expr("s div n")),
+    )
+    df = spark.createDataFrame([("a", -7), ("a", 0), ("b", 5), ("c", None)], "k string, v int")
+    got = {r["k"]: r["m"] for r in mean.apply(df, ["k"], "m").collect()}
+    assert got == {"a": -3, "b": 5, "c": None}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_word_counts_do_not_depend_on_partitioning(spark, partitions):
+    from kestrel.operators import text as text_ops
+
+    # Made-up lines for the test: repeated words, empty lines, tabs and trailing spaces.
+    lines = ["a b  c", "", "A a\tb ", "   ", "x"] * 7
+    df = spark.createDataFrame([(line,) for line in lines], "line string").repartition(partitions)
+    got = {r["word"]: r["count"] for r in text_ops.word_counts(df).collect()}
+    want = Counter()
+    for line in lines:
+        parts = [""] if line == "" else line.split(" ")
+        while line != "" and parts and parts[-1] == "":
+            parts.pop()
+        want.update(parts)
+    assert got == dict(want)
