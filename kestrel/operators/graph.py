@@ -131,7 +131,8 @@ def transitive_closure(
     Semi-naive iteration: each round extends only the pairs found in the
     previous round by one edge, keeps those not already known, and stops when
     a round finds none. Each round's new pairs are checkpointed; the known set
-    is their union, checkpointed every few rounds to keep the plan short. Raises ``ClosureLimitExceeded`` rather than return a partial closure.
+    is their union, checkpointed every few rounds to keep the plan short.
+    Raises ``ClosureLimitExceeded`` rather than return a partial closure.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -141,6 +142,7 @@ def transitive_closure(
     step = step.persist(StorageLevel.MEMORY_AND_DISK)
     step_side = F.broadcast(step) if small else step
     known = base.checkpoint(eager=True)
+    known_rows = known.count()
     frontier = known
     rounds_done = 0
     try:
@@ -150,10 +152,14 @@ def transitive_closure(
                 .select(F.col("src"), F.col("next").alias("dst"))
                 .distinct()
             )
-            fresh = extended.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
-            if fresh.isEmpty():
+            # The known pairs are broadcast only while their counted size is small.
+            known_side = F.broadcast(known) if known_rows <= broadcast_row_limit else known
+            fresh = extended.join(known_side, ["src", "dst"], "left_anti").checkpoint(eager=True)
+            fresh_rows = fresh.count()
+            if fresh_rows == 0:
                 return known.checkpoint(eager=True)
             rounds_done += 1
+            known_rows += fresh_rows
             known = known.unionByName(fresh)
             if rounds_done % 8 == 0:
                 known = known.checkpoint(eager=True)

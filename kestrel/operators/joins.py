@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast after a size check.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count a side may have to be broadcast after a size check; with
+# rows of a few short columns this keeps a broadcast in the tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
