@@ -58,8 +58,12 @@ def overwrite_table(df: DataFrame, name: str) -> None:
 
 
 def save_partitioned(df: DataFrame, name: str, partition_by: list[str]) -> None:
-    """(Re)create ``name`` partitioned by columns taken from the data; partition columns go last."""
-    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+    """(Re)create ``name`` partitioned by columns taken from the data; partition columns go last.
+
+    Rows are rebalanced on the partition columns first so each task writes
+    few partitions and a hot value is split over several tasks.
+    """
+    df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
 
 
 def save_bucketed(
