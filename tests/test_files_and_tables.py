@@ -129,3 +129,8 @@ def test_word_count_stream_equals_batch(spark, sf001):
     _land(spark, lines, source, ["doc_id", "line_no"], 3)
     counts = words.word_count_stream(spark, source, scratch_path(spark, "wc"), scratch_path(spark, "wc-ckpt"))
     assert_same_bag(counts.collect(), duck_rows(sf001, text.WORD_COUNT_NORMALIZED_SQL), label="stream words")
+
+
+def test_small_keys_come_sorted(spark, sf001):
+    keys = [r["key"] for r in kv.small_keys(spark, sf001).collect()]
+    assert keys and keys == sorted(keys) and max(keys) < 10
