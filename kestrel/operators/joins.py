@@ -43,17 +43,15 @@ def cogroup(
     group and NULL values are kept (sorted first). Partial lists are combined
     map-side, but a key's lists end up in one row, so they must fit in memory.
     """
-    tagged = left.select(
-        *keys, F.struct(F.col(left_value).alias("v")).alias("_l"), F.lit(None).cast(
-            right.select(F.struct(F.col(right_value).alias("v"))).schema[0].dataType
-        ).alias("_r")
-    ).unionByName(
-        right.select(
-            *keys,
-            F.lit(None).cast(left.select(F.struct(F.col(left_value).alias("v"))).schema[0].dataType).alias("_l"),
-            F.struct(F.col(right_value).alias("v")).alias("_r"),
-        )
+    left_type = left.select(F.struct(F.col(left_value).alias("v"))).schema[0].dataType
+    right_type = right.select(F.struct(F.col(right_value).alias("v"))).schema[0].dataType
+    from_left = left.select(
+        *keys, F.struct(F.col(left_value).alias("v")).alias("_l"), F.lit(None).cast(right_type).alias("_r")
     )
+    from_right = right.select(
+        *keys, F.lit(None).cast(left_type).alias("_l"), F.struct(F.col(right_value).alias("v")).alias("_r")
+    )
+    tagged = from_left.unionByName(from_right)
     grouped = tagged.groupBy(*keys).agg(
         F.sort_array(F.collect_list("_l")).alias("_ls"), F.sort_array(F.collect_list("_r")).alias("_rs")
     )
