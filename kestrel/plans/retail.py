@@ -15,6 +15,7 @@ from kestrel.sources.retail import (
     parse_retail_csv,
     read_retail_lines,
     valid_csv_lines,
+    with_invoice_ts,
 )
 from kestrel.sources.tables import read_table
 
@@ -364,7 +365,7 @@ FROM retail_lines
 
 def customer_first_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known customer's earliest line, with a full tie-break order."""
-    lines = with_ts(lines_of(spark, tables_dir)).where(
+    lines = with_invoice_ts(lines_of(spark, tables_dir)).where(
         F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()
     )
     picked = windows.best_row_per_group(
@@ -393,10 +394,6 @@ def customer_first_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def with_ts(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("invoice_ts", parse_invoice_ts(F.col("invoice_date")))
-
-
 CUSTOMER_FIRST_INVOICE_SQL = f"""
 SELECT customer_id, invoice_ts, invoice_no, stock_code, quantity, unit_price, country FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY invoice_ts, invoice_no, stock_code,
@@ -414,7 +411,7 @@ def customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer's invoices are summed per day in parallel and earlier days'
     totals added from a per-day table, so one busy customer is not one task.
     """
-    lines = with_ts(lines_of(spark, tables_dir)).where(
+    lines = with_invoice_ts(lines_of(spark, tables_dir)).where(
         F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()
     )
     invoices = lines.groupBy("customer_id", "invoice_no").agg(
@@ -594,7 +591,7 @@ GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price
 
 def late_lines_of(lines: DataFrame, allowed_hours: int = 24) -> DataFrame:
     """Lines that arrive more than ``allowed_hours`` after their hourly window closes."""
-    ts = with_ts(lines).where(F.col("invoice_ts").isNotNull())
+    ts = with_invoice_ts(lines).where(F.col("invoice_ts").isNotNull())
     ts = ts.withColumn("_window_end", hour_start(F.col("invoice_ts")) + F.expr("INTERVAL 1 HOUR"))
     late = ts.where(
         F.col("received_at") > F.col("_window_end") + F.make_dt_interval(F.lit(0), F.lit(allowed_hours))
