@@ -98,6 +98,7 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
     ingest_table, ingest_ckpt = scratch_path(spark, "ing"), scratch_path(spark, "ing-ckpt")
     hourly_table, hourly_ckpt = scratch_path(spark, "hr"), scratch_path(spark, "hr-ckpt")
     late_table, late_ckpt = scratch_path(spark, "late"), scratch_path(spark, "late-ckpt")
+    dedup_table, dedup_ckpt = scratch_path(spark, "dd"), scratch_path(spark, "dd-ckpt")
     # First run sees half of the files, the restart sees the rest.
     for part in (staged[:3], staged[3:]):
         for path in part:
@@ -105,10 +106,23 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
         ingested = retail_stream.ingest(spark, source, ingest_table, ingest_ckpt)
         hourly = retail_stream.hourly_country(spark, source, hourly_table, hourly_ckpt)
         late = retail_stream.late_lines_stream(spark, source, late_table, late_ckpt)
+        deduped = retail_stream.dedup(spark, source, dedup_table, dedup_ckpt)
     assert ingested.count() == lines.count()
     from kestrel.plans import retail
 
     assert_same_bag(late.collect(), retail.late_lines_of(lines).collect(), label="late lines on the stream")
+    want_dedup = duck_rows(
+        sf001,
+        """
+        SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+               min(received_at)
+        FROM (SELECT *, CASE WHEN regexp_matches(invoice_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$')
+                        THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END AS ts FROM retail_lines)
+        WHERE ts IS NOT NULL AND received_at <= date_trunc('hour', ts) + INTERVAL 25 HOUR
+        GROUP BY ALL
+        """,
+    )
+    assert_same_bag(deduped.collect(), want_dedup, label="dedup after restart")
     want = duck_rows(
         sf001,
         """
