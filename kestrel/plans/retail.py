@@ -264,11 +264,16 @@ def quantity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_buy_and_cancel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers with both purchase and cancellation invoices (set intersection)."""
+    """Customers with both purchase and cancellation invoices (set intersection).
+
+    Each side is reduced to distinct customers first (a partial aggregate), so
+    a customer with a huge number of lines is one row per task before the
+    intersection's join.
+    """
     lines = lines_of(spark, tables_dir).where(F.col("customer_id").isNotNull())
     cancel = F.col("invoice_no").startswith("C")
-    buyers = lines.where(~cancel).select("customer_id")
-    cancellers = lines.where(cancel).select("customer_id")
+    buyers = lines.where(~cancel).select("customer_id").distinct()
+    cancellers = lines.where(cancel).select("customer_id").distinct()
     return buyers.intersect(cancellers)
 
 
