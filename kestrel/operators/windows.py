@@ -81,20 +81,6 @@ def rank_within_groups(
     return out.drop(_GROUP, _SLICE, _TIE_INDEX, _TIE_COUNT, _OFFSET)
 
 
-def running_window(
-    group_cols: Sequence[str], order: Sequence[Column], *, rows: bool
-) -> Window:
-    """Window from the first row of the group to the current one.
-
-    ``rows=True`` advances row by row; ``rows=False`` is the RANGE frame in
-    which tied rows share one running value.
-    """
-    spec = Window.partitionBy(*group_cols).orderBy(*order)
-    if rows:
-        return spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return spec.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],

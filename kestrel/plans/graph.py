@@ -77,6 +77,16 @@ SELECT e.dst AS vertex, 0.15 + 0.85 * sum(1.0 / deg.d) AS rank
 FROM edges e JOIN deg ON e.src = deg.src GROUP BY e.dst
 """
 
+SKIPPED_LINKS_SQL = """
+SELECT CASE WHEN s = '' THEN 'blank' WHEN starts_with(s, '#') THEN 'comment' ELSE 'too_few_fields' END AS skip_reason,
+       count(*) AS lines
+FROM (SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS s,
+             regexp_split_to_array(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+') AS f
+      FROM link_lines)
+WHERE s = '' OR starts_with(s, '#') OR len(f) < 2
+GROUP BY 1
+"""
+
 TRANSITIVE_CLOSURE_SQL = f"""
 WITH RECURSIVE {DUCK_EDGES.strip()},
 tc(src, dst) AS (
