@@ -162,3 +162,17 @@ def test_sampling_queries_respect_bounds(spark, sf001):
     share = lines.where(F.col("customer_id") == 17850).count() / n
     got = with_replacement.where(F.col("customer_id") == 17850).count() / 1000
     assert abs(got - share) <= 5 * math.sqrt(share * (1 - share) / 1000)
+
+
+def test_sorted_by_value_is_ordered(spark, sf001):
+    rows = retail.sorted_by_value(spark, sf001).select("value", "invoice_no", "stock_code").collect()
+    keys = [(-r["value"], r["invoice_no"], r["stock_code"]) for r in rows]
+    assert len(rows) == duck_rows(sf001, "SELECT count(*) FROM retail_lines")[0][0]
+    assert keys == sorted(keys)
+
+
+def test_csv_ingest_holds_exactly_the_valid_lines(spark, sf001):
+    rows = duck_rows(sf001, "SELECT file_name, line_no, line FROM retail_csv_lines")
+    want = {k for k, (ok, _) in _csv_verdicts(rows).items() if ok}
+    got = [(r["file_name"], r["line_no"]) for r in retail_files.csv_ingest(spark, sf001).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
