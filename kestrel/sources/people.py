@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +91,11 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     )
     if not merged or not merged.startswith("OBJECT<"):
         raise ValueError(f"no JSON objects to infer a schema from: {merged!r}")
-    return merged.replace("OBJECT<", "STRUCT<")
+    # Match the JSON reader's inference: fractional numbers are doubles and
+    # fields seen only as null or empty arrays are strings.
+    ddl = merged.replace("OBJECT<", "STRUCT<")
+    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
+    return ddl.replace("VOID", "STRING")
 
 
 def is_json_object(col: Column) -> Column:

@@ -113,6 +113,8 @@ def test_json_people_inference_and_corrupt_lines(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no bigint, line string")
     ddl = infer_json_schema(df)
     assert re.search(r"age: BIGINT", ddl)
+    odd = spark.createDataFrame([(0, '{"a": [], "b": null, "c": 1.5}')], "line_no bigint, line string")
+    assert infer_json_schema(odd) == "STRUCT<a: ARRAY<STRING>, b: STRING, c: DOUBLE>"
     rows = read_json_lines(df).orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == [0, 1]
     assert rows[0]["name"] == "Aé" and rows[1]["name"] is None and rows[1]["address"]["town"] == "T"
