@@ -8,6 +8,12 @@ small table of counts is ranked per group; whole rows are shuffled once, on
 ranked counts on those same columns. Input partitioning must be
 deterministic (a file scan or a cached table), as with any use of
 ``spark_partition_id``.
+
+``running_totals`` splits each group by a bucket of its order key, sums
+every (group, bucket) with its own small window and adds the totals of the
+earlier buckets from a per-bucket table. ``best_row_per_group`` and
+``ties_for_best`` use partial aggregates (``min_by``, ``max``) instead of
+sorting groups.
 """
 
 from __future__ import annotations
