@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -135,6 +136,9 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
         """,
     )
     assert_same_bag(hourly.collect(), want, label="hourly after restart")
+    finished = retail_stream.finished_windows(spark, hourly_table).collect()
+    latest = max(r["window_start"] for r in hourly.collect())
+    assert finished and all(r["window_end"] + dt.timedelta(hours=26) <= latest for r in finished)
 
 
 def test_word_count_stream_equals_batch(spark, sf001):
