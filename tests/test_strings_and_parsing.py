@@ -140,3 +140,54 @@ def test_hour_windows_ignore_the_session_time_zone(spark):
         assert row["h"] == dt.datetime(2026, 3, 8, 2, 0) and row["d"] == 3.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def _csv_field(draw_text: str, quote: bool) -> str:
+    return '"' + draw_text.replace('"', '""') + '"' if quote else draw_text
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(
+                st.tuples(
+                    st.sampled_from(["", "12", "-3", "1O", "3.5", "17850.0", "1/2/2026 8:05", "2026-01-02", "A, B", 'say "x"', "UK"]),
+                    st.booleans(),
+                ),
+                min_size=6,
+                max_size=10,
+            ),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=15,
+    )
+)
+def test_csv_parse_matches_python_csv(spark, records):
+    import csv as pycsv
+
+    # Made-up landed CSV lines for the test, with well-formed quoting and bad values.
+    lines = []
+    for fields, carriage_return in records:
+        text = ",".join(_csv_field(t, q or ("," in t) or ('"' in t)) for t, q in fields)
+        lines.append(text + ("\r" if carriage_return else ""))
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in parse_retail_csv(df).collect()}
+    for i, line in enumerate(lines):
+        text = line[:-1] if line.endswith("\r") else line
+        if text.strip(" \t") == "":
+            assert i not in got
+            continue
+        fields = next(pycsv.reader([text]))
+        row = got[i]
+        assert (row["reason"] is None) == (
+            len(fields) == 8
+            and re.fullmatch(r"[+-]?[0-9]+", fields[3]) is not None
+            and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", fields[5]) is not None
+            and fields[4] == "1/2/2026 8:05"
+            and (fields[6] == "" or re.fullmatch(r"[+-]?[0-9]{1,18}(\.0*)?", fields[6]) is not None)
+        )
+        if row["reason"] is None:
+            assert row["invoice_no"] == fields[0] and row["stock_code"] == fields[1]
+            assert row["description"] == (fields[2] or None) and row["country"] == fields[7]
