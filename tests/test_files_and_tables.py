@@ -152,3 +152,13 @@ def test_word_count_stream_equals_batch(spark, sf001):
 def test_small_keys_come_sorted(spark, sf001):
     keys = [r["key"] for r in kv.small_keys(spark, sf001).collect()]
     assert keys and keys == sorted(keys) and max(keys) < 10
+
+
+def test_command_line_runner_writes_the_job_result(spark, sf001):
+    from kestrel.__main__ import main
+
+    out = scratch_path(spark, "cli")
+    main(["text.token_total", sf001, out])
+    assert spark.read.parquet(out).first()["tokens"] == text.token_total(spark, sf001).first()["tokens"]
+    with pytest.raises(Exception):
+        main(["text.token_total", sf001, out])
