@@ -152,14 +152,21 @@ def transitive_closure(
                 .select(F.col("src"), F.col("next").alias("dst"))
                 .distinct()
             )
-            # The known pairs are broadcast only while their counted size is small.
-            known_side = F.broadcast(known) if known_rows <= broadcast_row_limit else known
+            # The known pairs are broadcast only while their counted size is small;
+            # once they outgrow the limit, rounds only test the new pairs for emptiness.
+            small_known = known_rows is not None and known_rows <= broadcast_row_limit
+            known_side = F.broadcast(known) if small_known else known
             fresh = extended.join(known_side, ["src", "dst"], "left_anti").checkpoint(eager=True)
-            fresh_rows = fresh.count()
-            if fresh_rows == 0:
+            if small_known:
+                fresh_rows = fresh.count()
+                done = fresh_rows == 0
+                known_rows += fresh_rows
+            else:
+                done = fresh.isEmpty()
+                known_rows = None
+            if done:
                 return known.checkpoint(eager=True)
             rounds_done += 1
-            known_rows += fresh_rows
             known = known.unionByName(fresh)
             if rounds_done % 8 == 0:
                 known = known.checkpoint(eager=True)
