@@ -658,10 +658,15 @@ FROM retail_lines GROUP BY country
 
 
 
-def quantity_reduce(spark: SparkSession, tables_dir: str, seed: int = 10) -> DataFrame:
+def quantity_reduce(spark: SparkSession, tables_dir: str, seed: int = 10, slices: int | None = None) -> DataFrame:
     """Whole-table reductions of quantity: sum and maximum, a fold from ``seed``
     (applied once, so the result does not depend on partitioning), and the
-    same fold through a user aggregate with separate update and merge steps."""
+    same fold through a user aggregate with separate update and merge steps.
+
+    With ``slices=n`` the fold follows the per-slice rule of a partitioned
+    fold instead: the seed is applied once in each of n logical slices and
+    once more when the slices are merged (n + 1 times in all).
+    """
     from kestrel.operators.udaf import MergeableAggregate
 
     def update(state: int, batch) -> int:
@@ -675,7 +680,7 @@ def quantity_reduce(spark: SparkSession, tables_dir: str, seed: int = 10) -> Dat
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("total_quantity"),
         F.max("quantity").alias("max_quantity"),
-    ).withColumn("folded_total", F.col("total_quantity") + F.lit(seed))
+    ).withColumn("folded_total", F.col("total_quantity") + F.lit(seed * (slices + 1 if slices else 1)))
     merged = folded.apply(lines, [], ["quantity"], "aggregated_total")
     merged = merged.select(F.coalesce("aggregated_total", F.lit(seed)).cast("bigint").alias("aggregated_total"))
     one = F.lit(1).alias("_one")

@@ -254,3 +254,12 @@ def test_word_counts_do_not_depend_on_partitioning(spark, partitions):
             parts.pop()
         want.update(parts)
     assert got == dict(want)
+
+
+def test_quantity_fold_seed_rules(spark, sf001):
+    from kestrel.plans import retail
+
+    once = retail.quantity_reduce(spark, sf001).first()
+    sliced = retail.quantity_reduce(spark, sf001, slices=3).first()
+    assert once["folded_total"] == once["total_quantity"] + 10 == once["aggregated_total"]
+    assert sliced["folded_total"] == sliced["total_quantity"] + 40
