@@ -129,8 +129,8 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def teens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People aged 13 to 19, selected by SQL over a session view."""
-    people_of(spark, tables_dir).createOrReplaceTempView("people")
-    return spark.sql("SELECT line_no, name, age FROM people WHERE age BETWEEN 13 AND 19")
+    people_of(spark, tables_dir).createOrReplaceTempView("kestrel_people")
+    return spark.sql("SELECT line_no, name, age FROM kestrel_people WHERE age BETWEEN 13 AND 19")
 
 
 TEENS_SQL = f"WITH {DUCK_PEOPLE} SELECT line_no, name, age FROM people WHERE age BETWEEN 13 AND 19"
@@ -352,10 +352,10 @@ def udf_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.udf.register("name_length", name_length)
     spark.udf.register("age_plus_one", age_plus_one)
     spark.udf.register("label", label)
-    people_of(spark, tables_dir).createOrReplaceTempView("udf_people")
+    people_of(spark, tables_dir).createOrReplaceTempView("kestrel_udf_people")
     by_sql = spark.sql(
         "SELECT line_no, name, age, name_length(name) AS name_length, age_plus_one(age) AS age_plus_one, "
-        "label(name, age) AS label FROM udf_people"
+        "label(name, age) AS label FROM kestrel_udf_people"
     )
     agree = (
         F.col("name_length").eqNullSafe(name_length("name"))
