@@ -1,11 +1,12 @@
 """Ranking and running aggregates within groups.
 
-``rank_within_groups`` never sorts a whole group in one task. Rows are counted
-per (group, value, input partition) by a partial aggregate, so a hot group
-shrinks to one row per distinct value and partition before any shuffle. The
-small table of counts is ranked per group; whole rows are shuffled once, on
-(group, value, input partition), to number ties, and then joined to the
-ranked counts on those same columns. Input partitioning must be
+``rank_within_groups`` never sorts a hot group in one task. Ordinary groups
+use one window; a group proven large by a partial count is ranked by slices:
+its rows are counted per (group, value, input partition) by a partial
+aggregate, so it shrinks to one row per distinct value and partition before
+any shuffle. That small table of counts is ranked per group; whole rows are
+shuffled once, on (group, value, input partition), to number ties, and then
+joined to the ranked counts on those same columns. Input partitioning must be
 deterministic (a file scan or a cached table), as with any use of
 ``spark_partition_id``.
 
@@ -40,6 +41,7 @@ def rank_within_groups(
     dense_rank_col: str = "dense_rank",
     row_number_col: str = "row_number",
     best_col: str | None = None,
+    hot_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """Add rank, dense rank, a row number and the group's best value.
 
@@ -48,11 +50,48 @@ def rank_within_groups(
     position 1..n consistent with the order (ties in no particular order).
     ``best_col`` receives the group's largest value when descending (else the
     smallest). ``order_col`` must not be NULL.
+
+    Group sizes are counted first (a partial aggregate). Groups with more than
+    ``hot_group_rows`` rows, at most rows / ``hot_group_rows`` of them, are
+    broadcast as a key list and ranked by the sliced method; all other groups
+    use one ordinary window, which shuffles their rows once.
     """
+    keyed = df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
+    hot = (
+        keyed.groupBy(_GROUP)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_group_rows)
+        .select(_GROUP, F.lit(True).alias("_hot"))
+    )
+    marked = keyed.join(F.broadcast(hot), _GROUP, "left")
+    names = dict(rank_col=rank_col, dense_rank_col=dense_rank_col, row_number_col=row_number_col, best_col=best_col)
+    normal = _rank_by_window(marked.where(F.col("_hot").isNull()).drop("_hot"), order_col, descending, **names)
+    heavy = _rank_by_slices(marked.where(F.col("_hot").isNotNull()).drop("_hot"), order_col, descending, **names)
+    return normal.unionByName(heavy).drop(_GROUP)
+
+
+def _rank_by_window(
+    keyed: DataFrame, order_col: str, descending: bool, *, rank_col, dense_rank_col, row_number_col, best_col
+) -> DataFrame:
     value = F.col(order_col)
-    rows = df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols])).withColumn(
-        _SLICE, F.spark_partition_id()
+    ordered = Window.partitionBy(_GROUP).orderBy(value.desc() if descending else value.asc())
+    out = keyed.select(
+        "*",
+        F.rank().over(ordered).alias(rank_col),
+        F.dense_rank().over(ordered).alias(dense_rank_col),
+        F.row_number().over(ordered).alias(row_number_col),
     )
+    if best_col:
+        out = out.withColumn(best_col, (F.max(value) if descending else F.min(value)).over(Window.partitionBy(_GROUP)))
+    return out
+
+
+def _rank_by_slices(
+    keyed: DataFrame, order_col: str, descending: bool, *, rank_col, dense_rank_col, row_number_col, best_col
+) -> DataFrame:
+    """Rank hot groups without sorting a whole group in one task (see the module docstring)."""
+    value = F.col(order_col)
+    rows = keyed.withColumn(_SLICE, F.spark_partition_id())
     # Rows per (group, value, slice): a partial aggregate, tiny after the map side.
     counts = rows.groupBy(_GROUP, order_col, _SLICE).agg(F.count(F.lit(1)).alias(_TIE_COUNT))
 
@@ -84,7 +123,7 @@ def rank_within_groups(
     out = numbered.join(stats, [_GROUP, order_col, _SLICE]).withColumn(
         row_number_col, (F.col(_OFFSET) + F.col(_TIE_INDEX)).cast("int")
     )
-    return out.drop(_GROUP, _SLICE, _TIE_INDEX, _TIE_COUNT, _OFFSET)
+    return out.drop(_SLICE, _TIE_INDEX, _TIE_COUNT, _OFFSET)
 
 
 def running_totals(

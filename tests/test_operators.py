@@ -25,15 +25,16 @@ def _rank_model(rows):
     return out, groups
 
 
+@pytest.mark.parametrize("hot_group_rows", [50, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_rank_within_groups_matches_brute_force(spark, partitions):
+def test_rank_within_groups_matches_brute_force(spark, partitions, hot_group_rows):
     rnd = random.Random(3)
     # One hot group holding most rows, a NULL group key, many ties.
     rows = [("hot", rnd.randint(-3, 6)) for _ in range(400)]
     rows += [(None, rnd.randint(0, 3)) for _ in range(30)]
     rows += [(f"g{i % 7}", rnd.randint(0, 4)) for i in range(70)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(partitions)
-    ranked = windows.rank_within_groups(df, ["g"], "v", best_col="best").collect()
+    ranked = windows.rank_within_groups(df, ["g"], "v", best_col="best", hot_group_rows=hot_group_rows).collect()
     model, groups = _rank_model(rows)
     numbers = defaultdict(list)
     for r in ranked:
