@@ -136,18 +136,68 @@ def running_totals(
     sum_col: str = "running_sum",
     count_col: str = "running_count",
     through_bucket_col: str | None = None,
+    hot_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """Row-by-row running sum and count of ``value_col`` within each group.
 
     ``order`` is the total order inside a group and must begin with
     ``bucket_col`` (ascending), e.g. the day of a timestamp that ``order``
-    starts with. Each (group, bucket) is summed with its own small window, and
-    the totals of all earlier buckets are added from a per-bucket table, so a
-    group holding a large share of the rows is spread over its buckets'
-    tasks. The bucket totals are one row per (group, bucket).
-    ``through_bucket_col`` additionally receives the sum over all rows up to
-    and including the whole current bucket (a RANGE frame on the bucket).
+    starts with. ``through_bucket_col`` additionally receives the sum over all
+    rows up to and including the whole current bucket (a RANGE frame on the
+    bucket).
+
+    Group sizes are counted first. Ordinary groups use one window. Groups
+    with more than ``hot_group_rows`` rows (a broadcast key list of at most
+    rows / ``hot_group_rows`` entries) are split by bucket: each (group,
+    bucket) is summed with its own small window and the totals of all earlier
+    buckets are added from a per-bucket table, so such a group is spread over
+    its buckets' tasks.
     """
+    group_key = F.struct(*[F.col(c) for c in group_cols])
+    keyed = df.withColumn("_g", group_key)
+    hot = (
+        keyed.groupBy("_g")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_group_rows)
+        .select("_g", F.lit(True).alias("_hot"))
+    )
+    marked = keyed.join(F.broadcast(hot), "_g", "left")
+    normal = marked.where(F.col("_hot").isNull()).drop("_hot")
+    rows_frame = Window.partitionBy("_g").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = normal.withColumn(sum_col, F.sum(value_col).over(rows_frame)).withColumn(
+        count_col, F.count(F.lit(1)).over(rows_frame)
+    )
+    if through_bucket_col:
+        bucket_frame = (
+            Window.partitionBy("_g")
+            .orderBy(F.col(bucket_col).asc())
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        plain = plain.withColumn(through_bucket_col, F.sum(value_col).over(bucket_frame))
+    heavy = _bucketed_running_totals(
+        marked.where(F.col("_hot").isNotNull()).drop("_hot", "_g"),
+        group_cols,
+        bucket_col,
+        order,
+        value_col,
+        sum_col=sum_col,
+        count_col=count_col,
+        through_bucket_col=through_bucket_col,
+    )
+    return plain.drop("_g").unionByName(heavy)
+
+
+def _bucketed_running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    bucket_col: str,
+    order: Sequence[Column],
+    value_col: str,
+    *,
+    sum_col: str,
+    count_col: str,
+    through_bucket_col: str | None,
+) -> DataFrame:
     keys = [*group_cols, bucket_col]
     keyed = df.withColumn("_k", F.struct(*[F.col(c) for c in keys]))
     # Rows are shuffled once, on the (group, bucket) struct; the join below

@@ -60,8 +60,9 @@ def age_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_age_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sums of age per species: by value range (ties share) and row by row.
 
-    Rows are summed per (species, age) in parallel and the totals of older
-    ages added from a small per-age table, so no species is sorted in one task.
+    Ordinary species use one window; a species proven very large is summed
+    per (species, age) in parallel, with the totals of older ages added from a
+    small per-age table, so it is not sorted in one task.
     """
     aged = animals_of(spark, tables_dir).where(F.col("age").isNotNull())
     running = windows.running_totals(

@@ -412,9 +412,10 @@ WHERE rn = 1
 def customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total and mean of invoice value per customer, invoice by invoice.
 
-    Lines are summed per invoice first, so only invoices are ordered; each
-    customer's invoices are summed per day in parallel and earlier days'
-    totals added from a per-day table, so one busy customer is not one task.
+    Lines are summed per invoice first, so only invoices are ordered. Ordinary
+    customers use one window; a customer proven very busy has its invoices
+    summed per day in parallel, with earlier days' totals added from a
+    per-day table, so that customer is not one task.
     """
     lines = with_invoice_ts(lines_of(spark, tables_dir)).where(
         F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()

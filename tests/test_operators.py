@@ -202,15 +202,16 @@ def test_sort_within_partitions_has_no_global_exchange(spark, sf001):
     assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or 0, k[1]))
 
 
+@pytest.mark.parametrize("hot_group_rows", [50, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 6])
-def test_running_totals_match_brute_force(spark, partitions):
+def test_running_totals_match_brute_force(spark, partitions, hot_group_rows):
     rnd = random.Random(9)
     # A hot group spread over many buckets, a NULL group, ties inside buckets.
     rows = [("hot", rnd.randint(0, 9), i, rnd.randint(-5, 20)) for i in range(300)]
     rows += [(None, rnd.randint(0, 2), 1000 + i, rnd.randint(0, 5)) for i in range(20)]
     df = spark.createDataFrame(rows, "g string, b int, seq int, v int").repartition(partitions)
     got = windows.running_totals(
-        df, ["g"], "b", [F.col("b"), F.col("seq")], "v", through_bucket_col="through"
+        df, ["g"], "b", [F.col("b"), F.col("seq")], "v", through_bucket_col="through", hot_group_rows=hot_group_rows
     ).collect()
     by_group = defaultdict(list)
     for g, b, seq, v in rows:
