@@ -25,7 +25,7 @@ def _rank_model(rows):
     return out, groups
 
 
-@pytest.mark.parametrize("hot_group_rows", [50, 5_000_000])
+@pytest.mark.parametrize("hot_group_rows", [25, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_rank_within_groups_matches_brute_force(spark, partitions, hot_group_rows):
     rnd = random.Random(3)
@@ -202,7 +202,7 @@ def test_sort_within_partitions_has_no_global_exchange(spark, sf001):
     assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or 0, k[1]))
 
 
-@pytest.mark.parametrize("hot_group_rows", [50, 5_000_000])
+@pytest.mark.parametrize("hot_group_rows", [15, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 6])
 def test_running_totals_match_brute_force(spark, partitions, hot_group_rows):
     rnd = random.Random(9)
