@@ -44,8 +44,11 @@ def known_purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def rank_purchases(known: DataFrame) -> DataFrame:
-    """Rank each customer's lines of a day by quantity, three ways, with the day's maximum."""
+def rank_purchases(known: DataFrame, hot_group_rows: int = 5_000_000) -> DataFrame:
+    """Rank each customer's lines of a day by quantity, three ways, with the day's maximum.
+
+    Customer-days with more than ``hot_group_rows`` lines are ranked by slices.
+    """
     ranked = windows.rank_within_groups(
         known,
         ["customer_id", "date"],
@@ -54,6 +57,7 @@ def rank_purchases(known: DataFrame) -> DataFrame:
         dense_rank_col="quantity_dense_rank",
         row_number_col="row_number",
         best_col="max_quantity",
+        hot_group_rows=hot_group_rows,
     )
     return ranked.select(
         "customer_id",

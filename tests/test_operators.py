@@ -265,3 +265,13 @@ def test_quantity_fold_seed_rules(spark, sf001):
     sliced = retail.quantity_reduce(spark, sf001, slices=3).first()
     assert once["folded_total"] == once["total_quantity"] + 10 == once["aggregated_total"]
     assert sliced["folded_total"] == sliced["total_quantity"] + 40
+
+
+def test_purchase_ranking_hot_path_matches_sql(spark, sf001):
+    from kestrel.plans import retail
+    from tests.compare import check_against_sql
+
+    known = retail.known_purchase_days(retail.lines_of(spark, sf001)).repartition(4)
+    # A low threshold sends the busiest customer-days through the sliced ranking.
+    ranked = retail.rank_purchases(known, hot_group_rows=20)
+    check_against_sql(ranked, sf001, retail.PURCHASE_RANKING_SQL, label="hot path")
