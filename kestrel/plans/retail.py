@@ -10,7 +10,6 @@ from kestrel.functions.dates import hour_start, hours_between, parse_invoice_dat
 from kestrel.operators import windows
 from kestrel.sources.retail import (
     LINE_IDENTITY,
-    RETAIL_LINE_COLUMNS,
     line_value,
     parse_retail_csv,
     read_retail_lines,
