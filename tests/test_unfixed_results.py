@@ -176,3 +176,11 @@ def test_csv_ingest_holds_exactly_the_valid_lines(spark, sf001):
     want = {k for k, (ok, _) in _csv_verdicts(rows).items() if ok}
     got = [(r["file_name"], r["line_no"]) for r in retail_files.csv_ingest(spark, sf001).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_partition_batches_summaries_add_up(spark, sf001):
+    total, first, last = duck_rows(sf001, "SELECT sum(quantity), min(received_at), max(received_at) FROM retail_lines")[0]
+    rows = retail_layout.partition_batches(spark, sf001).collect()
+    assert sum(r["total_quantity"] for r in rows) == total
+    assert min(r["first_received"] for r in rows) == first and max(r["last_received"] for r in rows) == last
+    assert all(r["batches"] >= 1 for r in rows)
