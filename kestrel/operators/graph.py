@@ -9,7 +9,7 @@ lineage with ``DataFrame.checkpoint`` into the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.operators.joins import BROADCAST_ROW_LIMIT
@@ -152,20 +152,20 @@ def transitive_closure(
                 .select(F.col("src"), F.col("next").alias("dst"))
                 .distinct()
             )
-            # The known pairs are broadcast only while their counted size is small;
-            # once they outgrow the limit, rounds only test the new pairs for emptiness.
-            small_known = known_rows is not None and known_rows <= broadcast_row_limit
-            known_side = F.broadcast(known) if small_known else known
-            fresh = extended.join(known_side, ["src", "dst"], "left_anti").checkpoint(eager=True)
-            if small_known:
-                fresh_rows = fresh.count()
-                done = fresh_rows == 0
-                known_rows += fresh_rows
-            else:
-                done = fresh.isEmpty()
-                known_rows = None
-            if done:
+            # The known pairs are broadcast only while their counted size is small.
+            # New pairs are counted while the checkpoint writes them (an observed
+            # metric), so a round is one job.
+            known_side = F.broadcast(known) if known_rows <= broadcast_row_limit else known
+            counted = Observation(f"closure-round-{rounds_done + 1}")
+            fresh = (
+                extended.join(known_side, ["src", "dst"], "left_anti")
+                .observe(counted, F.count(F.lit(1)).alias("rows"))
+                .checkpoint(eager=True)
+            )
+            fresh_rows = counted.get["rows"]
+            if fresh_rows == 0:
                 return known.checkpoint(eager=True)
+            known_rows += fresh_rows
             rounds_done += 1
             known = known.unionByName(fresh)
             if rounds_done % 8 == 0:
