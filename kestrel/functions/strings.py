@@ -44,7 +44,7 @@ def code_points(col: Column) -> Column:
 
 def is_signed_integer(col: Column) -> Column:
     """True when the text is an optionally signed run of ASCII digits."""
-    return col.rlike(r"^[+-]?[0-9]+$")
+    return col.rlike(r"^[+-]?[0-9]+\z")
 
 
 def to_int_strict(col: Column) -> Column:

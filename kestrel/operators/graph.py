@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import BROADCAST_ROW_LIMIT
 from kestrel.session import ensure_checkpoint_dir
 
 
@@ -89,11 +88,10 @@ def pagerank(
         raise ValueError("rounds must be >= 0")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
     salt = F.pmod(F.xxhash64("dst"), F.lit(salt_buckets)).cast("int")
     links = (
-        edges.join(out_degree, "src")
-        .withColumn("salt", salt)
+        edges.withColumn("salt", salt)
         .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -101,12 +99,12 @@ def pagerank(
     salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
     try:
         for done in range(1, rounds + 1):
-            spread = ranks.select(
-                F.col("vertex").alias("src"), F.explode(salts).alias("salt"), "rank"
-            )
-            contributions = links.join(spread, ["src", "salt"]).select(
-                F.col("dst"), (F.col("rank") / F.col("out_degree")).alias("share")
+            # Each vertex divides its rank once; the edges never meet the out-degrees.
+            share = (F.col("rank") / F.col("out_degree")).alias("share")
+            spread = ranks.withColumnRenamed("vertex", "src").join(out_degree, "src").select(
+                "src", F.explode(salts).alias("salt"), share
             )
+            contributions = links.join(spread, ["src", "salt"]).select("dst", "share")
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("share")).alias("rank")
             ).withColumnRenamed("dst", "vertex")
@@ -117,60 +115,49 @@ def pagerank(
         return ranks.checkpoint(eager=True)
     finally:
         links.unpersist()
+        out_degree.unpersist()
 
 
 class ClosureLimitExceeded(RuntimeError):
     """The closure did not reach its fixed point within the allowed rounds."""
 
 
-def transitive_closure(
-    edges: DataFrame, max_rounds: int = 1000, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.
 
     Semi-naive iteration: each round extends only the pairs found in the
     previous round by one edge, keeps those not already known, and stops when
     a round finds none. Each round's new pairs are checkpointed; the known set
-    is their union, checkpointed every few rounds to keep the plan short.
-    Raises ``ClosureLimitExceeded`` rather than return a partial closure.
+    is their union, checkpointed every few rounds to keep the plan short. Which
+    side of a join is broadcast follows from its measured bytes.
+    With ``max_rounds``, raises ``ClosureLimitExceeded`` rather than return a
+    partial closure.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     base = edges.select("src", "dst").distinct()
-    step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    small = step.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit
-    step = step.persist(StorageLevel.MEMORY_AND_DISK)
-    step_side = F.broadcast(step) if small else step
-    known = base.checkpoint(eager=True)
-    known_rows = known.count()
-    frontier = known
+    step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next")).persist(StorageLevel.MEMORY_AND_DISK)
+    known = frontier = base.checkpoint(eager=True)
     rounds_done = 0
     try:
-        for _ in range(max_rounds):
+        while max_rounds is None or rounds_done < max_rounds:
             extended = (
-                frontier.join(step_side, frontier["dst"] == step_side["mid"])
+                frontier.join(step, frontier["dst"] == step["mid"])
                 .select(F.col("src"), F.col("next").alias("dst"))
                 .distinct()
             )
-            # The known pairs are broadcast only while their counted size is small.
-            # New pairs are counted while the checkpoint writes them (an observed
-            # metric), so a round is one job.
-            known_side = F.broadcast(known) if known_rows <= broadcast_row_limit else known
+            # New pairs are counted while the checkpoint writes them, so a round is one job.
             counted = Observation(f"closure-round-{rounds_done + 1}")
-            fresh = (
-                extended.join(known_side, ["src", "dst"], "left_anti")
+            frontier = (
+                extended.join(known, ["src", "dst"], "left_anti")
                 .observe(counted, F.count(F.lit(1)).alias("rows"))
                 .checkpoint(eager=True)
             )
-            fresh_rows = counted.get["rows"]
-            if fresh_rows == 0:
+            if counted.get["rows"] == 0:
                 return known.checkpoint(eager=True)
-            known_rows += fresh_rows
             rounds_done += 1
-            known = known.unionByName(fresh)
+            known = known.unionByName(frontier)
             if rounds_done % 8 == 0:
                 known = known.checkpoint(eager=True)
-            frontier = fresh
         raise ClosureLimitExceeded(f"no fixed point after {max_rounds} rounds")
     finally:
         step.unpersist()

@@ -1,4 +1,4 @@
-"""Join forms: keyed joins with NULL-equal keys, cogroup, size-checked broadcast, all pairs."""
+"""Join forms: keyed joins with NULL-equal keys, cogroup, all pairs."""
 
 from __future__ import annotations
 
@@ -7,16 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast after a size check; with
-# rows of a few short columns this keeps a broadcast in the tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when counting it proves it small enough."""
-    return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
-
-
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Pair join on ``keys`` where NULL keys match each other, like a keyed pair join.
 
@@ -62,11 +52,10 @@ def cogroup(
     )
 
 
-def all_pairs(left: DataFrame, right: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pairing of a left row with a right row.
 
-    The right side is broadcast when a count proves it small; otherwise Spark
-    plans a distributed cartesian product. The output has |left| x |right| rows
-    by definition, so use it only on sets known to be small.
+    Spark broadcasts a side that its measured size proves small, else it plans a distributed
+    product. The output has |left| x |right| rows by definition, so use it only on small sets.
     """
-    return left.crossJoin(broadcast_if_small(right, row_limit))
+    return left.crossJoin(right)

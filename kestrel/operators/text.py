@@ -52,9 +52,9 @@ def stopword_counts(
 
 
 def letter_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Counts of every lower-cased code point except the space."""
+    """Counts of every lower-cased code point except the space; an empty line has none."""
     letters = lines.select(F.explode(code_points(F.lower(F.col(line_col)))).alias("letter"))
-    return count_values(letters.where(F.col("letter") != " "), "letter")
+    return count_values(letters.where(~F.col("letter").isin("", " ")), "letter")
 
 
 def token_total(lines: DataFrame, line_col: str = "line") -> DataFrame:

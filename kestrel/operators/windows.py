@@ -1,14 +1,10 @@
 """Ranking and running aggregates within groups.
 
-``rank_within_groups`` never sorts a hot group in one task. Ordinary groups
-use one window; a group proven large by a partial count is ranked by slices:
-its rows are counted per (group, value, input partition) by a partial
-aggregate, so it shrinks to one row per distinct value and partition before
-any shuffle. That small table of counts is ranked per group; whole rows are
-shuffled once, on (group, value, input partition), to number ties, and then
-joined to the ranked counts on those same columns. Input partitioning must be
-deterministic (a file scan or a cached table), as with any use of
-``spark_partition_id``.
+``rank_within_groups`` never sorts a whole group in one task: rows are counted
+per (group, value, slice) by a partial aggregate, where the slice is a hash of
+the row. That small table of counts is ranked per group; whole rows are
+shuffled once, on (group, value, slice), to number ties, and then joined to
+the ranked counts on those same columns.
 
 ``running_totals`` splits each group by a bucket of its order key, sums
 every (group, bucket) with its own small window and adds the totals of the
@@ -41,7 +37,7 @@ def rank_within_groups(
     dense_rank_col: str = "dense_rank",
     row_number_col: str = "row_number",
     best_col: str | None = None,
-    hot_group_rows: int = 5_000_000,
+    slices: int = 32,
 ) -> DataFrame:
     """Add rank, dense rank, a row number and the group's best value.
 
@@ -49,49 +45,12 @@ def rank_within_groups(
     value, ``dense_rank`` 1 + the distinct better values, and ``row_number`` a
     position 1..n consistent with the order (ties in no particular order).
     ``best_col`` receives the group's largest value when descending (else the
-    smallest). ``order_col`` must not be NULL.
-
-    Group sizes are counted first (a partial aggregate). Groups with more than
-    ``hot_group_rows`` rows, at most rows / ``hot_group_rows`` of them, are
-    broadcast as a key list and ranked by the sliced method; all other groups
-    use one ordinary window, which shuffles their rows once.
+    smallest). ``order_col`` must not be NULL. Equal values of a group are spread
+    over ``slices`` tasks by a hash of the whole row.
     """
     keyed = df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
-    hot = (
-        keyed.groupBy(_GROUP)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_group_rows)
-        .select(_GROUP, F.lit(True).alias("_hot"))
-    )
-    marked = keyed.join(F.broadcast(hot), _GROUP, "left")
-    names = dict(rank_col=rank_col, dense_rank_col=dense_rank_col, row_number_col=row_number_col, best_col=best_col)
-    normal = _rank_by_window(marked.where(F.col("_hot").isNull()).drop("_hot"), order_col, descending, **names)
-    heavy = _rank_by_slices(marked.where(F.col("_hot").isNotNull()).drop("_hot"), order_col, descending, **names)
-    return normal.unionByName(heavy).drop(_GROUP)
-
-
-def _rank_by_window(
-    keyed: DataFrame, order_col: str, descending: bool, *, rank_col, dense_rank_col, row_number_col, best_col
-) -> DataFrame:
-    value = F.col(order_col)
-    ordered = Window.partitionBy(_GROUP).orderBy(value.desc() if descending else value.asc())
-    out = keyed.select(
-        "*",
-        F.rank().over(ordered).alias(rank_col),
-        F.dense_rank().over(ordered).alias(dense_rank_col),
-        F.row_number().over(ordered).alias(row_number_col),
-    )
-    if best_col:
-        out = out.withColumn(best_col, (F.max(value) if descending else F.min(value)).over(Window.partitionBy(_GROUP)))
-    return out
-
-
-def _rank_by_slices(
-    keyed: DataFrame, order_col: str, descending: bool, *, rank_col, dense_rank_col, row_number_col, best_col
-) -> DataFrame:
-    """Rank hot groups without sorting a whole group in one task (see the module docstring)."""
     value = F.col(order_col)
-    rows = keyed.withColumn(_SLICE, F.spark_partition_id())
+    rows = keyed.withColumn(_SLICE, F.pmod(F.xxhash64(*df.columns), F.lit(slices)))
     # Rows per (group, value, slice): a partial aggregate, tiny after the map side.
     counts = rows.groupBy(_GROUP, order_col, _SLICE).agg(F.count(F.lit(1)).alias(_TIE_COUNT))
 
@@ -123,7 +82,7 @@ def _rank_by_slices(
     out = numbered.join(stats, [_GROUP, order_col, _SLICE]).withColumn(
         row_number_col, (F.col(_OFFSET) + F.col(_TIE_INDEX)).cast("int")
     )
-    return out.drop(_SLICE, _TIE_INDEX, _TIE_COUNT, _OFFSET)
+    return out.drop(_GROUP, _SLICE, _TIE_INDEX, _TIE_COUNT, _OFFSET)
 
 
 def running_totals(
@@ -136,7 +95,6 @@ def running_totals(
     sum_col: str = "running_sum",
     count_col: str = "running_count",
     through_bucket_col: str | None = None,
-    hot_group_rows: int = 5_000_000,
 ) -> DataFrame:
     """Row-by-row running sum and count of ``value_col`` within each group.
 
@@ -146,58 +104,10 @@ def running_totals(
     rows up to and including the whole current bucket (a RANGE frame on the
     bucket).
 
-    Group sizes are counted first. Ordinary groups use one window. Groups
-    with more than ``hot_group_rows`` rows (a broadcast key list of at most
-    rows / ``hot_group_rows`` entries) are split by bucket: each (group,
-    bucket) is summed with its own small window and the totals of all earlier
-    buckets are added from a per-bucket table, so such a group is spread over
-    its buckets' tasks.
+    Each (group, bucket) is summed with its own small window, and the totals of
+    all earlier buckets are added from a per-bucket table, so a large group is
+    spread over its buckets' tasks.
     """
-    group_key = F.struct(*[F.col(c) for c in group_cols])
-    keyed = df.withColumn("_g", group_key)
-    hot = (
-        keyed.groupBy("_g")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_group_rows)
-        .select("_g", F.lit(True).alias("_hot"))
-    )
-    marked = keyed.join(F.broadcast(hot), "_g", "left")
-    normal = marked.where(F.col("_hot").isNull()).drop("_hot")
-    rows_frame = Window.partitionBy("_g").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = normal.withColumn(sum_col, F.sum(value_col).over(rows_frame)).withColumn(
-        count_col, F.count(F.lit(1)).over(rows_frame)
-    )
-    if through_bucket_col:
-        bucket_frame = (
-            Window.partitionBy("_g")
-            .orderBy(F.col(bucket_col).asc())
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        plain = plain.withColumn(through_bucket_col, F.sum(value_col).over(bucket_frame))
-    heavy = _bucketed_running_totals(
-        marked.where(F.col("_hot").isNotNull()).drop("_hot", "_g"),
-        group_cols,
-        bucket_col,
-        order,
-        value_col,
-        sum_col=sum_col,
-        count_col=count_col,
-        through_bucket_col=through_bucket_col,
-    )
-    return plain.drop("_g").unionByName(heavy)
-
-
-def _bucketed_running_totals(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    bucket_col: str,
-    order: Sequence[Column],
-    value_col: str,
-    *,
-    sum_col: str,
-    count_col: str,
-    through_bucket_col: str | None,
-) -> DataFrame:
     keys = [*group_cols, bucket_col]
     keyed = df.withColumn("_k", F.struct(*[F.col(c) for c in keys]))
     # Rows are shuffled once, on the (group, bucket) struct; the join below

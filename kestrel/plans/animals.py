@@ -16,8 +16,7 @@ animals AS (
          CASE WHEN regexp_matches(trim(f[2]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[2]) AS INTEGER) END AS size,
          CASE WHEN regexp_matches(trim(f[3]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[3]) AS INTEGER) END AS age,
          f[4] AS alias
-  FROM (SELECT line_no, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
-                             ELSE string_split(rtrim(line, ','), ',') END AS f FROM animal_lines))
+  FROM (SELECT line_no, string_split(line, ',') AS f FROM animal_lines))
 """
 
 
@@ -36,7 +35,7 @@ PARSE_CSV_SCHEMA_SQL = f"WITH {DUCK_ANIMALS} SELECT line_no, name, size, age, al
 def oldest_per_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly one oldest animal per species (ties to the smallest line_no)."""
     aged = animals_of(spark, tables_dir).where(F.col("age").isNotNull())
-    best = windows.best_row_per_group(aged, ["name"], [-F.col("age"), F.col("line_no")])
+    best = windows.best_row_per_group(aged, ["name"], [-F.col("age").cast("bigint"), F.col("line_no")])
     return best.select("name", "line_no", "size", "age", "alias")
 
 
@@ -60,13 +59,12 @@ def age_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_age_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sums of age per species: by value range (ties share) and row by row.
 
-    Ordinary species use one window; a species proven very large is summed
-    per (species, age) in parallel, with the totals of older ages added from a
-    small per-age table, so it is not sorted in one task.
+    Each species is summed per age in parallel, with the totals of older ages
+    added from a small per-age table, so it is not sorted in one task.
     """
     aged = animals_of(spark, tables_dir).where(F.col("age").isNotNull())
     running = windows.running_totals(
-        aged.withColumn("_bucket", -F.col("age")).withColumn("_age", F.col("age").cast("bigint")),
+        aged.withColumn("_bucket", -F.col("age").cast("bigint")).withColumn("_age", F.col("age").cast("bigint")),
         ["name"],
         "_bucket",
         [F.col("_bucket"), F.col("line_no")],

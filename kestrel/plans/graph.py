@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph
+from kestrel.operators.components import connected_components
 from kestrel.sources.tables import read_table
 
 
@@ -95,3 +96,10 @@ tc(src, dst) AS (
   SELECT tc.src, edges.dst FROM tc JOIN edges ON tc.dst = edges.src)
 SELECT src, dst FROM tc
 """
+
+
+def components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected part of every vertex, ignoring link direction, named by its smallest vertex."""
+    parts = connected_components(edges_of(spark, tables_dir), "src", "dst")
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
+    return parts.join(sizes, "component").select(F.col("node").alias("vertex"), "component", "vertices")

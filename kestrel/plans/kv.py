@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel import catalog, sinks
+from kestrel.operators.joins import join_by_key
 from kestrel.session import scratch_path
 from kestrel.sources.kv import parse_kv_lines
 from kestrel.sources.tables import read_table
@@ -138,7 +139,8 @@ FROM kv GROUP BY key
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per exact (key, value) pair, with the rows of the pair's key."""
     pairs = kv_rows(spark, tables_dir).groupBy("key", "value").agg(F.count(F.lit(1)).alias("pair_count"))
-    return pairs.withColumn("key_count", F.sum("pair_count").over(Window.partitionBy("key")).cast("bigint"))
+    keys = pairs.groupBy("key").agg(F.sum("pair_count").cast("bigint").alias("key_count"))
+    return join_by_key(pairs, keys, ["key"]).select("key", "value", "pair_count", "key_count")
 
 
 COUNT_BY_KEY_SQL = f"""
@@ -158,7 +160,7 @@ def concat_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered.select(
         "key",
         F.array_join(values, "A").alias("concatenated"),
-        F.aggregate(values, F.lit("M"), lambda acc, v: F.concat(acc, v)).alias("folded"),
+        F.concat(F.lit("M"), F.array_join(values, "")).alias("folded"),
     )
 
 

@@ -422,3 +422,26 @@ def json_as_map(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct("name", "age").alias("pair"),
         F.format_string("Name: %s, Age: %s", F.col("name"), F.col("age")).alias("text"),
     )
+
+
+def records_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the people file, gathered under the text before their first comma."""
+    lines = read_table(spark, tables_dir, "person_lines")
+    grouped = lines.groupBy(F.substring_index("line", ",", 1).alias("name")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("records")
+    )
+    return grouped.select("name", F.size("records").cast("bigint").alias("record_count"), "records")
+
+
+def age_outliers(spark: SparkSession, tables_dir: str, youngest: int = 0, oldest: int = 100) -> DataFrame:
+    """People aged outside ``youngest`` to ``oldest``, with the share of such people under their name."""
+    people = people_of(spark, tables_dir)
+    unlikely = ~F.col("age").between(youngest, oldest)
+    names = people.groupBy("name").agg(
+        F.count(F.lit(1)).alias("name_people"), F.count_if(unlikely).alias("name_outliers")
+    )
+    return (
+        people.where(unlikely)
+        .join(names, "name")
+        .select("line_no", "name", "age", "name_people", "name_outliers", F.expr("name_outliers / name_people").alias("outlier_share"))
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,28 +42,35 @@ def known_purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def rank_purchases(known: DataFrame, hot_group_rows: int = 5_000_000) -> DataFrame:
+def rank_purchases(known: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """Rank each customer's lines of a day by quantity, three ways, with the day's maximum.
 
-    Customer-days with more than ``hot_group_rows`` lines are ranked by slices.
+    Lines of one customer, day and quantity are alike here, so they are counted before the shuffle
+    and only the counts are ranked. Each count is then written out as rows again, in chunks of at
+    most ``chunk_rows`` that are spread over all tasks.
     """
-    ranked = windows.rank_within_groups(
-        known,
-        ["customer_id", "date"],
+    counts = known.groupBy("customer_id", "date", "quantity").agg(F.count(F.lit(1)).alias("lines"))
+    day = Window.partitionBy("customer_id", "date")
+    falling = day.orderBy(F.desc("quantity"))
+    ranked = counts.select(
+        "customer_id",
+        "date",
         "quantity",
-        rank_col="quantity_rank",
-        dense_rank_col="quantity_dense_rank",
-        row_number_col="row_number",
-        best_col="max_quantity",
-        hot_group_rows=hot_group_rows,
-    )
-    return ranked.select(
+        "lines",
+        (F.sum("lines").over(falling) - F.col("lines") + 1).alias("first_row"),
+        F.dense_rank().over(falling).alias("quantity_dense_rank"),
+        F.max("quantity").over(day).alias("max_quantity"),
+    )
+    chunks = ranked.withColumn("chunk", F.explode(F.expr(f"sequence(0L, lines - 1L, {chunk_rows}L)")))
+    spread = chunks.hint("rebalance")
+    last = F.least(F.col("chunk") + chunk_rows, F.col("lines")) - 1
+    return spread.select(
         "customer_id",
         "date",
         "quantity",
-        "quantity_rank",
+        F.col("first_row").cast("int").alias("quantity_rank"),
         "quantity_dense_rank",
-        "row_number",
+        F.explode(F.sequence((F.col("first_row") + F.col("chunk")).cast("int"), (F.col("first_row") + last).cast("int"))).alias("row_number"),
         "max_quantity",
     )
 
@@ -75,14 +81,8 @@ def purchase_ranking_of(lines: DataFrame) -> DataFrame:
 
 
 def purchase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily quantity ranking per customer over the declared-type lines.
-
-    The known customers' lines, pruned to three columns with the date already
-    parsed, are persisted (memory, then disk): the ranking reads them twice
-    (counts and rows), and further aggregates of the same run read them too.
-    """
-    known = known_purchase_days(lines_of(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    return rank_purchases(known)
+    """Daily quantity ranking per customer over the declared-type lines, read once."""
+    return purchase_ranking_of(lines_of(spark, tables_dir))
 
 
 PURCHASE_RANKING_SQL = f"""
@@ -703,3 +703,41 @@ def sorted_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     then invoice, stock code and arrival. Range-partitioned sort, no single-task step."""
     lines = lines_of(spark, tables_dir).withColumn("value", line_value())
     return lines.orderBy(F.desc("value"), "invoice_no", "stock_code", "received_at")
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together on one invoice, with support, confidence both ways and lift."""
+    lines = lines_of(spark, tables_dir).where(~F.col("invoice_no").startswith("C") & (F.col("quantity") > 0))
+    items = lines.select("invoice_no", "stock_code").distinct()
+    baskets = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        items.withColumnRenamed("stock_code", "item_a")
+        .join(items.withColumnRenamed("stock_code", "item_b"), "invoice_no")
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    total = items.agg(F.count_distinct("invoice_no").alias("total"))
+    a, b = (baskets.select(F.col("stock_code").alias(f"item_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    return pairs.join(a, "item_a").join(b, "item_b").crossJoin(F.broadcast(total)).select(
+        "item_a",
+        "item_b",
+        "baskets",
+        F.expr("baskets / total").alias("support"),
+        F.expr("baskets / n_a").alias("confidence_ab"),
+        F.expr("baskets / n_b").alias("confidence_ba"),
+        F.expr("(baskets / n_a) / (n_b / total)").alias("lift"),
+    )
+
+
+BASKET_PAIRS_SQL = """
+WITH items AS (SELECT DISTINCT invoice_no, stock_code FROM retail_lines WHERE invoice_no NOT LIKE 'C%' AND quantity > 0),
+sizes AS (SELECT stock_code, count(*) AS n FROM items GROUP BY 1),
+total AS (SELECT count(DISTINCT invoice_no) AS t FROM items)
+SELECT a.stock_code AS item_a, b.stock_code AS item_b, count(*) AS baskets, count(*) / any_value(t) AS support,
+       count(*) / any_value(x.n) AS confidence_ab, count(*) / any_value(y.n) AS confidence_ba,
+       (count(*) / any_value(x.n)) / (any_value(y.n) / any_value(t)) AS lift
+FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
+JOIN sizes x ON x.stock_code = a.stock_code JOIN sizes y ON y.stock_code = b.stock_code, total
+GROUP BY 1, 2
+"""

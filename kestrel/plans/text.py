@@ -75,7 +75,7 @@ def letter_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 LETTER_FREQUENCY_SQL = """
 SELECT letter, count(*) AS count
 FROM (SELECT unnest(string_split(lower(line), '')) AS letter FROM text_lines)
-WHERE letter <> ' ' GROUP BY letter
+WHERE letter NOT IN ('', ' ') GROUP BY letter
 """
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.strings import split_keep_inner, to_int_strict
+from kestrel.functions.strings import to_int_strict
 
 # Declared schema of an animal record.
 ANIMAL_SCHEMA = "name string, size int, age int, alias string"
@@ -13,7 +13,7 @@ ANIMAL_SCHEMA = "name string, size int, age int, alias string"
 
 def parse_animal_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed animals: name and alias as written, size and age as space-trimmed integers or NULL."""
-    f = split_keep_inner(F.col(line_col), ",")
+    f = F.split(F.col(line_col), ",", -1)
 
     def number(i: int):
         return to_int_strict(F.btrim(F.get(f, i), F.lit(" ")))

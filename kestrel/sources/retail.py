@@ -48,10 +48,9 @@ def with_invoice_ts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("invoice_ts", parse_invoice_ts(F.col("invoice_date")))
 
 
-# One CSV field and the comma or line start before it: a double-quoted field
-# (with "" for a quote) or a run of non-commas. Matching fields left to right
-# is linear in the line length.
-_CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after the comma before it: commas inside double quotes belong to the
+# field. Possessive repeats never step back, so very long fields need no deep stack.
+_CSV_FIELD = ',((?:[^,"]++|"[^"]*+"|")*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -71,11 +70,11 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
     runs in the scan's tasks with no shuffle and each stage compiles to
     compact generated code.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = csv_lines.select("file_name", "line_no", text.alias("line")).where(
         (F.btrim(F.col("line"), F.lit(" \t")) != "") & (F.col("line") != RETAIL_CSV_HEADER)
     )
-    split = staged.withColumn("_fields", F.regexp_extract_all(F.col("line"), F.lit(_CSV_FIELD), 1))
+    split = staged.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_CSV_FIELD), 1))
     fields = split.select(
         "file_name",
         "line_no",
@@ -84,8 +83,8 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
         *[_unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(8)],
     )
     qty, date, price, cust = F.col("_f3"), F.col("_f4"), F.col("_f5"), F.col("_f6")
-    price_ok = price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    cust_ok = (cust == "") | cust.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    price_ok = price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
+    whole = F.when(cust.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), F.regexp_replace(cust, r"\.0*\z", "").try_cast("bigint"))
     typed = fields.select(
         "file_name",
         "line_no",
@@ -97,8 +96,8 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
         F.when(is_signed_integer(qty), qty.try_cast("int")).alias("quantity"),
         parse_invoice_ts(date).alias("invoice_ts"),
         F.when(price_ok, price.try_cast("double")).alias("unit_price"),
-        F.when(cust_ok & (cust != ""), F.regexp_replace(cust, r"\.0*$", "").try_cast("bigint")).alias("customer_id"),
-        (cust_ok & ((cust == "") | cust.rlike(r"^[+-]?[0-9]{1,18}(\.0*)?$"))).alias("_cust_ok"),
+        whole.alias("customer_id"),
+        ((cust == "") | whole.isNotNull()).alias("_cust_ok"),
         F.col("_f7").alias("country"),
     )
     reason = (

@@ -25,16 +25,16 @@ def _rank_model(rows):
     return out, groups
 
 
-@pytest.mark.parametrize("hot_group_rows", [25, 5_000_000])
+@pytest.mark.parametrize("slices", [1, 4])
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_rank_within_groups_matches_brute_force(spark, partitions, hot_group_rows):
+def test_rank_within_groups_matches_brute_force(spark, partitions, slices):
     rnd = random.Random(3)
     # One hot group holding most rows, a NULL group key, many ties.
     rows = [("hot", rnd.randint(-3, 6)) for _ in range(400)]
     rows += [(None, rnd.randint(0, 3)) for _ in range(30)]
     rows += [(f"g{i % 7}", rnd.randint(0, 4)) for i in range(70)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(partitions)
-    ranked = windows.rank_within_groups(df, ["g"], "v", best_col="best", hot_group_rows=hot_group_rows).collect()
+    ranked = windows.rank_within_groups(df, ["g"], "v", best_col="best", slices=slices).collect()
     model, groups = _rank_model(rows)
     numbers = defaultdict(list)
     for r in ranked:
@@ -91,12 +91,11 @@ def _closure_model(edges):
         pairs |= new
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_transitive_closure_matches_model(spark, broadcast_limit):
+def test_transitive_closure_matches_model(spark):
     rnd = random.Random(5)
     edges = [(str(rnd.randint(0, 12)), str(rnd.randint(0, 12))) for _ in range(25)] + [("a", "a"), ("x", "y")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {(r["src"], r["dst"]) for r in graph.transitive_closure(df, broadcast_row_limit=broadcast_limit).collect()}
+    got = {(r["src"], r["dst"]) for r in graph.transitive_closure(df).collect()}
     assert got == _closure_model(edges)
 
 
@@ -202,16 +201,15 @@ def test_sort_within_partitions_has_no_global_exchange(spark, sf001):
     assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or 0, k[1]))
 
 
-@pytest.mark.parametrize("hot_group_rows", [15, 5_000_000])
 @pytest.mark.parametrize("partitions", [1, 6])
-def test_running_totals_match_brute_force(spark, partitions, hot_group_rows):
+def test_running_totals_match_brute_force(spark, partitions):
     rnd = random.Random(9)
     # A hot group spread over many buckets, a NULL group, ties inside buckets.
     rows = [("hot", rnd.randint(0, 9), i, rnd.randint(-5, 20)) for i in range(300)]
     rows += [(None, rnd.randint(0, 2), 1000 + i, rnd.randint(0, 5)) for i in range(20)]
     df = spark.createDataFrame(rows, "g string, b int, seq int, v int").repartition(partitions)
     got = windows.running_totals(
-        df, ["g"], "b", [F.col("b"), F.col("seq")], "v", through_bucket_col="through", hot_group_rows=hot_group_rows
+        df, ["g"], "b", [F.col("b"), F.col("seq")], "v", through_bucket_col="through"
     ).collect()
     by_group = defaultdict(list)
     for g, b, seq, v in rows:
@@ -267,11 +265,10 @@ def test_quantity_fold_seed_rules(spark, sf001):
     assert sliced["folded_total"] == sliced["total_quantity"] + 40
 
 
-def test_purchase_ranking_hot_path_matches_sql(spark, sf001):
+def test_purchase_ranking_in_small_chunks_matches_sql(spark, sf001):
     from kestrel.plans import retail
     from tests.compare import check_against_sql
 
     known = retail.known_purchase_days(retail.lines_of(spark, sf001)).repartition(4)
-    # A low threshold sends the busiest customer-days through the sliced ranking.
-    ranked = retail.rank_purchases(known, hot_group_rows=20)
-    check_against_sql(ranked, sf001, retail.PURCHASE_RANKING_SQL, label="hot path")
+    ranked = retail.rank_purchases(known, chunk_rows=3)
+    check_against_sql(ranked, sf001, retail.PURCHASE_RANKING_SQL, label="small chunks")
