@@ -110,8 +110,8 @@ def fit_machines(
     """One machine for each value of ``label``, telling its rows from all others.
 
     ``labelled`` must be a bounded sample: terms are extracted in parallel, and one task fits the
-    machines on the sample's terms. Rows without label are left out. Raises ``ValueError`` if none
-    is left.
+    machines on the sample's terms. Rows without label are left out; if none is left, there is no
+    machine.
     """
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
@@ -133,8 +133,6 @@ def fit_machines(
         .applyInPandas(fit, "label string, bias double, terms array<bigint>, weights array<double>, factors array<double>")
         .collect()
     )
-    if not fitted:
-        raise ValueError("no labelled row to learn from")
     return {
         row.label: FactorizationMachine(
             row.bias, np.array(row.terms, np.int64), np.array(row.weights, float), np.array(row.factors, float).reshape(-1, rank)

@@ -100,8 +100,8 @@ def fit_languages(
     """Learn the languages named in ``lang`` from at most about ``max_rows`` labelled rows.
 
     Rows without text or language are left out. The model has ``buckets`` log-probabilities for
-    each language, so what the driver gathers is bounded by the number of languages. Raises
-    ``ValueError`` if no labelled row is left.
+    each language, so what the driver gathers is bounded by the number of languages. Without any
+    labelled row the model knows no language and every text is undetermined.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     chosen = bounded_sample(known.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")), "key", max_rows)
@@ -112,8 +112,6 @@ def fit_languages(
         .agg(F.sum("grams").alias("grams"))
         .toPandas()
     )
-    if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
     languages = tuple(sorted(counts["lang"].unique()))
     table = np.full((buckets, len(languages)), 0.5)
     for i, language in enumerate(languages):
@@ -136,6 +134,9 @@ def language_column(model: LanguageModel, text: Column) -> Column:
         known = shared.value
         table, count = known.log_probability, len(known.languages)
         for batch in batches:
+            if not count:
+                yield pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(batch), pa.struct([("lang", pa.string()), ("score", pa.float64())]))
+                continue
             texts = [x or "" for x in batch.to_pylist()]
             logs = np.zeros((len(texts), count))
             lettered = np.zeros(len(texts), bool)

@@ -100,7 +100,7 @@ def mixing_rates(
     chosen = bounded_sample(domains.where(F.col("domain").isin(names)), "doc_id", max_rows)
     machines = fit_machines(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "domain")
     known = [name for name in names if name in machines]
-    odds = probability_column([machines[name] for name in known], F.col("text"))
+    odds = probability_column([machines[name] for name in known], F.col("text")) if known else F.array().cast("array<double>")
     path = scratch_path(documents.sparkSession, "mixing")
     tokens = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"\S+")), F.lit(0)).cast("long")
     scored = documents.select("doc_id", tokens.alias("tokens"), odds.alias("odds"))

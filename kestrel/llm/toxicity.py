@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000
     """Learn from ``documents`` (doc_id, text) marked 0 or 1 by ``labels`` (doc_id, toxic).
 
     At most about ``max_rows`` labels are used, so their ids may be broadcast. A document labelled
-    more than once is toxic if any of its labels says so; null ids and labels are left out.
+    more than once is toxic if any of its labels says so; null ids and labels are left out. If no
+    label says toxic, every text scores 0.
     """
     marked = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -23,9 +25,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000
     )
     chosen = bounded_sample(marked, "doc_id", max_rows)
     machines = fit_machines(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "text", "label")
-    if "1" not in machines:
-        raise ValueError("no labelled document is toxic")
-    return machines["1"]
+    never = FactorizationMachine(-np.inf, np.empty(0, np.int64), np.empty(0), np.empty((0, 0)))
+    return machines.get("1", never)
 
 
 def toxicity_column(model: FactorizationMachine, text: Column) -> Column:
