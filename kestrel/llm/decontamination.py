@@ -12,7 +12,6 @@ from kestrel.sources.tables import read_table
 
 # What separates words after A-Z is lower-cased: every ASCII character but digits and letters.
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,25 +31,37 @@ def gram_size(window: int) -> int:
     return (window + 1) // 2 - (window > 4)
 
 
-def _places(words: Column, size: int) -> Column:
-    """Where runs of ``size`` words start, from 1; empty if there are fewer words."""
-    last = F.size(words) - size + 1
+def _places(values: Column, size: int) -> Column:
+    """Where runs of ``size`` values start, from 1; empty if there are fewer values."""
+    last = F.size(values) - size + 1
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def _sliding(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each run of ``size`` values, from combining it with later ones in doubling steps.
+
+    Parts of a run may enter twice, so ``combine`` must suit that, as a minimum or a hash does.
+    """
+    covered, runs = 1, values
+    while covered < size:
+        step = min(covered, size - covered)
+        runs = bind(runs, _combined_with(step, combine))
+        covered += step
+    return bind(runs, lambda all_runs: F.slice(all_runs, F.lit(1), F.greatest(F.size(all_runs) - size + 1, F.lit(0))))
+
+
+def _combined_with(step: int, combine: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    return lambda runs: F.transform(runs, lambda value, i: combine(value, F.get(runs, i + step)))
+
+
 def _grams(words: Column, window: int) -> Column:
-    size = gram_size(window)
-    return F.transform(_places(words, size), lambda i: F.xxhash64(F.slice(words, i, size)))
+    return _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram_size(window), F.xxhash64)
 
 
 def fingerprints(words: Column, window: int) -> Column:
     """The smallest gram hash of every window. Equal windows have the same smallest hash, so texts that
     share a run of ``window`` words share a fingerprint."""
-    span = window - gram_size(window) + 1
-    return bind(
-        _grams(words, window),
-        lambda grams: F.array_distinct(F.transform(_places(grams, span), lambda i: F.array_min(F.slice(grams, i, span)))),
-    )
+    return F.array_distinct(_sliding(_grams(words, window), window - gram_size(window) + 1, F.least))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -92,7 +103,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    n_words = F.size(text_words(F.col("text"))).cast("long")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
         documents.select("doc_id", key.alias("doc"), n_words.alias("n_words"))
