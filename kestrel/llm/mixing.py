@@ -102,7 +102,7 @@ def mixing_rates(
     known = [name for name in names if name in machines]
     odds = probability_column([machines[name] for name in known], F.col("text")) if known else F.array().cast("array<double>")
     path = scratch_path(documents.sparkSession, "mixing")
-    tokens = F.size(F.split(F.coalesce(F.trim("text"), F.lit("")), r"\s+")).cast("long")
+    tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).cast("long")
     scored = documents.select("doc_id", tokens.alias("tokens"), odds.alias("odds"))
     total = F.aggregate("odds", F.lit(1e-300), lambda a, b: a + b)
     shares = F.array(*[F.element_at("odds", known.index(n) + 1) / total if n in known else F.lit(0.0) for n in names])

@@ -39,7 +39,7 @@ def shard_documents(documents: DataFrame, shards: int, bundles_per_shard: int =
     packs is bounded whatever the input. ``slot`` counts up from 0 without gaps in each shard.
     """
     bundles = shards * bundles_per_shard
-    tokens = F.size(F.split(F.coalesce(F.trim("text"), F.lit("")), r"\s+")).cast("long")
+    tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).cast("long")
     measured = documents.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
