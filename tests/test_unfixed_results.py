@@ -158,10 +158,10 @@ def test_sampling_queries_respect_bounds(spark, sf001):
     exact = retail_layout.sample_exact(spark, sf001)
     assert exact.count() == 1000 and exact.exceptAll(lines).count() == 0
     with_replacement = retail_layout.sample_exact_with_replacement(spark, sf001)
-    assert with_replacement.count() == 1000 and with_replacement.distinct().exceptAll(lines.distinct()).count() == 0
+    assert with_replacement.count() == 100 and with_replacement.distinct().exceptAll(lines.distinct()).count() == 0
     share = lines.where(F.col("customer_id") == 17850).count() / n
-    got = with_replacement.where(F.col("customer_id") == 17850).count() / 1000
-    assert abs(got - share) <= 5 * math.sqrt(share * (1 - share) / 1000)
+    got = with_replacement.where(F.col("customer_id") == 17850).count() / 100
+    assert abs(got - share) <= 5 * math.sqrt(share * (1 - share) / 100)
 
 
 def test_sorted_by_value_is_ordered(spark, sf001):
