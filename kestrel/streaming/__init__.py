@@ -1,9 +1,9 @@
 """Structured Streaming jobs: append-only ingest, event-time windows and
 deduplication with watermarks, and running counts kept in state.
 
-Stateful jobs emit changed rows each micro-batch into a batch-numbered log
-(``<table>/batch_id=N``, rewritten whole on replay, so retries are
-idempotent); ``latest_rows`` reads the log back as the current table.
+Stateful jobs publish the rows that each micro-batch changed as one load of a
+change log. A replayed batch takes the place of its first attempt, so retries
+add nothing. After each run the changes are folded into a table of current rows.
 """
 
 from __future__ import annotations
@@ -14,22 +14,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.sinks.versions import current, publish
 
-def write_batch_log(folder: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``folder/batch_id=N``."""
+# Files that one micro-batch takes at most, unless the caller says otherwise.
+FILES_PER_BATCH = 64
+
+
+def write_changes(folder: str):
+    """A ``foreachBatch`` function that publishes each micro-batch's changed rows under ``folder``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        publish(batch.sparkSession, folder, str(batch_id), {"changes": batch})
 
     return write
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current table of a batch log: for each key, the row from the latest batch."""
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)
+def changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All changed rows of a change log, each with its ``batch_id``."""
+    return current(spark, folder, "changes", schema).withColumn("batch_id", F.col("load_id").cast("bigint")).drop("load_id")
+
+
+def fold_changes(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Publish the current rows as a table and return it: for each key, the row of the latest batch.
+
+    Only batches after those in the table published before are read from the log.
+    """
+    root, fields = f"{folder}/current", f"{schema}, batch_id bigint"
+    log = changes(spark, folder, schema)
+    if log.isEmpty():
+        return log.drop("batch_id")
+    # An empty load makes the table readable before its first version exists.
+    publish(spark, root, "start", {"rows": log.limit(0)})
+    before = current(spark, root, "rows", fields).drop("load_id")
+    last = before.agg(F.max("batch_id")).first()[0]
+    newer = log if last is None else log.where(F.col("batch_id") > last)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    latest = before.unionByName(newer).groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("row"))
+    folders = publish(spark, root, "table", {"rows": latest.select(*keys, "row.*")})
+    return spark.read.schema(fields).parquet(folders["rows"]).drop("batch_id")
 
 
 def run_to_end(query: StreamingQuery) -> None:

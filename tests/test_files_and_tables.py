@@ -13,6 +13,7 @@ from kestrel import catalog, sinks
 from kestrel.plans import kv, retail_files, text
 from kestrel.session import scratch_path
 from kestrel.sinks.idempotent import write_partitions_once
+from kestrel.sources.retail import RETAIL_LINE_SCHEMA
 from kestrel.streaming import retail as retail_stream
 from kestrel.streaming import words
 from tests.compare import assert_same_bag, duck_rows
@@ -104,10 +105,10 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
     for part in (staged[:3], staged[3:]):
         for path in part:
             os.link(path, os.path.join(local_source, os.path.basename(path)))
-        ingested = retail_stream.ingest(spark, source, ingest_table, ingest_ckpt)
-        hourly = retail_stream.hourly_country(spark, source, hourly_table, hourly_ckpt)
-        late = retail_stream.late_lines_stream(spark, source, late_table, late_ckpt)
-        deduped = retail_stream.dedup(spark, source, dedup_table, dedup_ckpt)
+        ingested = retail_stream.ingest(spark, source, ingest_table, ingest_ckpt, files_per_batch=1)
+        hourly = retail_stream.hourly_country(spark, source, hourly_table, hourly_ckpt, files_per_batch=1)
+        late = retail_stream.late_lines_stream(spark, source, late_table, late_ckpt, files_per_batch=1)
+        deduped = retail_stream.dedup(spark, source, dedup_table, dedup_ckpt, files_per_batch=1)
     assert ingested.count() == lines.count()
     from kestrel.plans import retail
 
@@ -141,11 +142,27 @@ def test_stream_jobs_resume_after_stop(spark, sf001):
     assert finished and all(r["window_end"] + dt.timedelta(hours=26) <= latest for r in finished)
 
 
+def test_a_date_far_ahead_loses_no_line_that_is_on_time(spark):
+    """Made-up lines, one file each: the second is dated 2099; the last two are on time after it."""
+    source, tables = scratch_path(spark, "ahead"), [scratch_path(spark, n) for n in ("h", "hc", "d", "dc")]
+    dated = [("1/5/2026 10:00", 5, 10), ("1/5/2099 10:00", 5, 11), ("1/5/2026 12:30", 5, 13), ("1/5/2026 11:10", 6, 9)]
+    for n, (date, day, hour) in enumerate(dated):
+        row = (str(n), "A", None, 2, date, 1.0, 7, "France", dt.datetime(2026, 1, day, hour))
+        spark.createDataFrame([row], RETAIL_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        hourly = retail_stream.hourly_country(spark, source, *tables[:2]).collect()
+        deduped = retail_stream.dedup(spark, source, *tables[2:]).collect()
+    assert sorted(r["window_start"].isoformat() for r in hourly) == [
+        "2026-01-05T10:00:00", "2026-01-05T11:00:00", "2026-01-05T12:00:00", "2099-01-05T10:00:00"
+    ]
+    assert {r["line_count"] for r in hourly} == {1} and {r["total_quantity"] for r in hourly} == {2}
+    assert sorted(r["invoice_no"] for r in deduped) == ["0", "1", "2", "3"]
+
+
 def test_word_count_stream_equals_batch(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
     source = scratch_path(spark, "text-landing")
     _land(spark, lines, source, ["doc_id", "line_no"], 3)
-    counts = words.word_count_stream(spark, source, scratch_path(spark, "wc"), scratch_path(spark, "wc-ckpt"))
+    counts = words.word_count_stream(spark, source, scratch_path(spark, "wc"), scratch_path(spark, "wc-ckpt"), files_per_batch=1)
     assert_same_bag(counts.collect(), duck_rows(sf001, text.WORD_COUNT_NORMALIZED_SQL), label="stream words")
 
 
