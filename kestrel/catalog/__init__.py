@@ -1,5 +1,7 @@
 """Catalog tables: managed, external, partitioned and bucketed, with safe reruns.
 
+Tables lie in the database ``kestrel``, whose files are under the shared folder.
+
 With Spark's in-memory catalog a table lives only as long as its session,
 while its files stay in the warehouse; a later session could not create a
 managed table of the same name over them. Table names therefore carry the
@@ -13,23 +15,34 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.session import scratch_path, stable_path
+
+DATABASE = "kestrel"
+
 
 def table_name(spark: SparkSession, base: str, *scope: str) -> str:
-    """A catalog-safe table name, scoped to ``scope`` strings and, for a session catalog, the app."""
+    """A catalog-safe table name, scoped to ``scope`` strings and, for a session catalog, the app.
+
+    Creates the tables' database if it is absent.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{stable_path(spark, 'tables')}'")
     parts = [base]
     if scope:
         parts.append(hashlib.sha1("|".join(scope).encode()).hexdigest()[:10])
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "hive":
         parts.append(re.sub(r"[^0-9A-Za-z]", "", spark.sparkContext.applicationId))
-    return "_".join(parts).lower()
+    return f"{DATABASE}.{'_'.join(parts).lower()}"
 
 
-def create_table_if_absent(spark: SparkSession, name: str, ddl: str, partitioned_by: list[str] | None = None) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` a managed Parquet table."""
+def create_table_if_absent(
+    spark: SparkSession, name: str, ddl: str, partitioned_by: list[str] | None = None, stored_as: str = "parquet"
+) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` a managed table of Parquet or, with ``stored_as``, other files."""
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{part}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {stored_as}{part}")
 
 
 def replace_partition(df: DataFrame, name: str, partition: dict[str, str]) -> None:
@@ -77,9 +90,13 @@ def save_bucketed(
     """(Re)create ``name`` hashed into ``buckets`` by ``bucket_by``, each bucket sorted.
 
     Later joins and aggregations on the bucket columns read the buckets in
-    place instead of shuffling.
+    place instead of shuffling. Rows are brought together by bucket first, so the
+    number of files follows the data and not the number of input tasks. Each call
+    writes to a new folder; what an earlier one wrote can still be read.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    bucket = F.pmod(F.hash(*bucket_by), F.lit(buckets)).alias("_bucket")
+    rows = df.select("*", bucket).hint("rebalance", *(partition_by or []), "_bucket").drop("_bucket")
+    writer = rows.write.mode("overwrite").format("parquet").option("path", scratch_path(df.sparkSession, "bucketed"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.bucketBy(buckets, *bucket_by)

@@ -32,15 +32,31 @@ def kv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_kv_table(spark: SparkSession, table: str, lines: DataFrame, source: str) -> int:
     """Create the key/value table if absent and load one file's lines into it.
 
-    Each file is a partition of the table named by ``source``; loading a file
-    again replaces its partition, so reruns and restarts add nothing twice.
-    Returns the table's row count.
+    ``table`` shows the columns key and value of a stored table ``<table>_loads``
+    with one partition per file. Loading a file again replaces its partition, so
+    reruns and restarts add nothing twice. Returns the table's row count.
     """
-    catalog.create_table_if_absent(spark, table, "key INT, value STRING, source STRING", ["source"])
-    catalog.replace_partition(parse_kv_lines(lines, keep=()), table, {"source": source})
+    catalog.create_table_if_absent(spark, f"{table}_loads", "key INT, value STRING, source STRING", ["source"])
+    catalog.replace_partition(parse_kv_lines(lines, keep=()), f"{table}_loads", {"source": source})
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT key, value FROM {table}_loads")
     return spark.table(table).count()
 
 
+def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key/value file kept as text, each stored line with the key and value read from it.
+
+    The table's files hold the lines unchanged, U+0001 between key and value; a
+    repeated load of the same file replaces its lines.
+    """
+    table = catalog.table_name(spark, "kv_text", tables_dir)
+    catalog.create_table_if_absent(spark, table, "line STRING, source STRING", ["source"], stored_as="text")
+    catalog.replace_partition(read_table(spark, tables_dir, "kv_lines").select("line"), table, {"source": "kv_lines"})
+    return parse_kv_lines(spark.table(table), keep=("line",))
+
+
+TEXT_TABLE_SQL = f"WITH {DUCK_KV} SELECT line, key, value FROM kv JOIN kv_lines USING (line_no)"
+
+
 def loaded_table(spark: SparkSession, tables_dir: str) -> str:
     """Name of the key/value table after loading this folder's key/value file."""
     table = catalog.table_name(spark, "kv_records", tables_dir)

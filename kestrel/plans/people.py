@@ -12,7 +12,8 @@ from kestrel.functions.strings import split_keep_inner
 from kestrel.operators import joins
 from kestrel.operators.udaf import mean_aggregate
 from kestrel.operators.windows import best_row_per_group, ties_for_best
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, stable_path
+from kestrel.sinks.versions import current, load_of, publish
 from kestrel.sources import people as src
 from kestrel.sources.tables import read_table
 
@@ -59,12 +60,18 @@ def json_people_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed people; bad lines are written to a quarantine Parquet table with a reason."""
+    """Typed people; bad lines are published with a reason, see ``rejected_people``."""
     classified = src.classify_person_lines(read_table(spark, tables_dir, "person_lines"))
-    sinks.write_parquet(src.quarantined_people(classified), scratch_path(spark, "person-quarantine"))
+    rejected = {"person_lines": src.quarantined_people(classified)}
+    publish(spark, stable_path(spark, "rejected/person_lines"), load_of(tables_dir), rejected)
     return src.valid_people(classified)
 
 
+def rejected_people(spark: SparkSession) -> DataFrame:
+    """Lines of people files that are neither blank, headers nor valid, with the reason and the load."""
+    return current(spark, stable_path(spark, "rejected/person_lines"), "person_lines", "line_no bigint, line string, reason string")
+
+
 PARSE_LINES_SQL = f"WITH {DUCK_PEOPLE} SELECT line_no, name, age, role FROM people"
 
 
@@ -84,8 +91,19 @@ WHERE NOT regexp_matches(line, '^[\\x00-\\x20]*$')
 
 
 def json_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON people with a schema inferred from the content; absent fields are NULL."""
-    return json_people_of(spark, tables_dir)
+    """JSON people with a schema inferred from the content; absent fields are NULL.
+
+    Lines that are not complete JSON objects are published, see ``rejected_json``.
+    """
+    parsed = src.parse_json_lines(read_table(spark, tables_dir, "person_json"))
+    rejected = {"person_json": src.corrupt_json_lines(parsed)}
+    publish(spark, stable_path(spark, "rejected/person_json"), load_of(tables_dir), rejected)
+    return src.json_records(parsed)
+
+
+def rejected_json(spark: SparkSession) -> DataFrame:
+    """Lines of JSON people files that are not complete JSON objects, with their load."""
+    return current(spark, stable_path(spark, "rejected/person_json"), "person_json", "line_no bigint, _corrupt_record string")
 
 
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 
 def write_partitions_once(df: DataFrame, folder: str) -> int:
-    """Write each partition of ``df`` to ``folder`` as ``part-<index>.parquet``.
+    """Write each partition of ``df`` to the new folder ``folder`` as ``part-<index>.parquet``.
 
     A task streams its Arrow batches to a private temporary file and then
     renames it to the partition's final name. A retried or speculative attempt
     of the same partition produces the same name, so its file replaces the
-    earlier one rather than adding rows. Returns the number of rows written.
+    earlier one rather than adding rows. A folder that exists already is refused, as
+    its files may come from other partitions. Returns the number of rows written.
     """
     fs, base = pafs.FileSystem.from_uri(folder)
+    if fs.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{folder} exists; each run needs a folder of its own")
     fs.create_dir(base, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

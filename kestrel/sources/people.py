@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kestrel.functions.strings import CONTROL_AND_SPACE, split_keep_inner, to_int_strict
 
@@ -84,7 +84,7 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     aggregate; only the one resulting schema string reaches the Spark driver.
     """
     merged = (
-        json_lines.where(is_json_object(F.col(line_col)))
+        json_lines.where(F.ltrim(line_col).startswith("{"))
         .select(F.try_parse_json(F.col(line_col)).alias("v"))
         .agg(F.schema_of_variant_agg("v"))
         .first()[0]
@@ -98,29 +98,40 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     return ddl.replace("VOID", "STRING")
 
 
-def is_json_object(col: Column) -> Column:
-    """True for text that parses as one complete JSON object."""
-    v = F.try_parse_json(col)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+def parse_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line") -> DataFrame:
+    """``(line_no, record, _corrupt_record)`` for every line, parsed with ``schema`` (inferred when omitted).
 
-
-def read_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line") -> DataFrame:
-    """Well-formed JSON object lines parsed with ``schema`` (inferred when omitted).
-
-    Keeps ``line_no``; a field absent or null in an object is NULL.
+    ``_corrupt_record`` is the text of a line that is not one complete JSON
+    object (truncated, empty, NULL or another kind of value), else NULL. If an object repeats
+    a field, the last one counts.
     """
     ddl = schema or infer_json_schema(json_lines, line_col)
-    parsed = json_lines.where(is_json_object(F.col(line_col))).select(
-        "line_no", F.from_json(F.col(line_col), ddl).alias("_r")
+    fields = StructType.fromDDL(ddl[len("STRUCT<") : -1] if ddl.upper().startswith("STRUCT<") else ddl)
+    line = F.col(line_col)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    record = F.from_json(line, StructType([*fields.fields, StructField("_corrupt_record", StringType())]), options)
+    parsed = json_lines.select("line_no", line.alias("_line"), record.alias("record"))
+    whole = F.ltrim("_line").startswith("{") & F.col("record._corrupt_record").isNull()
+    return parsed.select(
+        "line_no",
+        F.col("record").dropFields("_corrupt_record").alias("record"),
+        F.when(~F.coalesce(whole, F.lit(False)), F.coalesce("_line", F.lit(""))).alias("_corrupt_record"),
     )
-    return parsed.select("line_no", "_r.*")
 
 
-def corrupt_json_lines(json_lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are not one complete JSON object (truncated or empty)."""
-    return json_lines.where(~is_json_object(F.col(line_col))).select(
-        "line_no", F.col(line_col).alias("_corrupt_record")
-    )
+def read_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line") -> DataFrame:
+    """Complete JSON objects as typed rows with their ``line_no``; an absent or null field is NULL."""
+    return json_records(parse_json_lines(json_lines, schema, line_col))
+
+
+def json_records(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the parsed lines that are complete JSON objects."""
+    return parsed.where("_corrupt_record is null").select("line_no", "record.*")
+
+
+def corrupt_json_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are not, with their text."""
+    return parsed.where("_corrupt_record is not null").select("line_no", "_corrupt_record")
 
 
 def conform(df: DataFrame, schema: str | StructType, key: Sequence[str] = ()) -> DataFrame:

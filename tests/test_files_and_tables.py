@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel import catalog, sinks
-from kestrel.plans import kv, retail_files, text
+from kestrel.plans import kv, people, retail_files, text
 from kestrel.session import scratch_path
 from kestrel.sinks.idempotent import write_partitions_once
+from kestrel.sinks.versions import current, load_of
+from kestrel.sources.people import corrupt_json_lines, json_records, parse_json_lines
 from kestrel.sources.retail import RETAIL_LINE_SCHEMA
 from kestrel.streaming import retail as retail_stream
 from kestrel.streaming import words
@@ -69,12 +71,62 @@ def test_external_table_rejects_missing_columns(spark):
     assert spark.read.parquet(folder).count() == 1
 
 
-def test_foreach_sink_rerun_writes_nothing_twice(spark):
+def test_foreach_sink_refuses_a_folder_with_other_parts(spark):
     df = spark.range(1000).repartition(4)
     folder = scratch_path(spark, "sink")
     assert write_partitions_once(df, folder) == 1000
-    assert write_partitions_once(df, folder) == 1000
-    assert spark.read.parquet(folder).count() == 1000
+    with pytest.raises(FileExistsError):
+        write_partitions_once(df.repartition(2), folder)
+    assert sorted(r["id"] for r in spark.read.parquet(folder).collect()) == list(range(1000))
+
+
+def test_csv_load_replaces_its_earlier_run(spark):
+    """Made-up lines: in the second run the first line moves to another day and the bad one is mended."""
+
+    def load(*lines):
+        rows = [("f.csv", n, line) for n, line in enumerate(lines, 1)]
+        return retail_files.ingest_csv(spark, spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), folder, "one")
+
+    folder = scratch_path(spark, "loads")
+    first = load("1,A,x,2,1/5/2026 10:00,1.0,7,France", "2,A,x,two,1/5/2026 10:00,1.0,7,France")
+    assert current(spark, folder, "quarantine", "line_no bigint").count() == 1
+    load("1,A,x,2,1/6/2026 10:00,1.0,7,France", "2,A,x,2,1/5/2026 10:00,1.0,7,France")
+    days = {(r["line_no"], r["invoice_day"].day) for r in retail_files.ingested_lines(spark, folder).collect()}
+    assert days == {(1, 6), (2, 5)}
+    assert current(spark, folder, "quarantine", "line_no bigint").count() == 0
+    assert [r["invoice_ts"].day for r in first.collect()] == [5]
+
+
+def test_bucketed_tables_have_few_files_and_keep_earlier_results(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/retail_lines.parquet")
+    name = catalog.table_name(spark, "bucket_files", sf001)
+    found = []
+    for tasks in (1, 8):
+        catalog.save_bucketed(lines.repartition(tasks), name, 16, ["customer_id"], partition_by=["country"])
+        found.append(spark.table(name))
+    files = [len(table.inputFiles()) for table in found]
+    assert files[1] <= files[0] * 1.1 and found[0].count() == found[1].count() == lines.count()
+
+
+def test_accepted_and_rejected_people_are_all_lines(spark, sf001):
+    load = load_of(sf001)
+    lines = spark.read.parquet(f"{sf001}/person_json.parquet")
+    accepted = people.json_read(spark, sf001)
+    rejected = people.rejected_json(spark).where(F.col("load_id") == load)
+    assert accepted.select("line_no").union(rejected.select("line_no")).exceptAll(lines.select("line_no")).isEmpty()
+    assert accepted.count() + rejected.count() == lines.count()
+    people.parse_lines(spark, sf001)
+    bad = people.rejected_people(spark).where(F.col("load_id") == load)
+    assert bad.count() > 0 and bad.where("reason is null").isEmpty()
+
+
+def test_json_lines_of_every_kind(spark):
+    """Made-up lines: a repeated field, text after escapes, and what is not one complete object."""
+    texts = ['{"a": 1, "a": 2}', ' {"a": 3, "b": "\\u00e9"}', '{"a": 4', "", None, "[1]", '[{"a": 5}]', '"a"', "{}"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_no bigint, line string")
+    parsed = parse_json_lines(lines)
+    assert {tuple(r) for r in json_records(parsed).collect()} == {(0, 2, None), (1, 3, "é"), (8, None, None)}
+    assert {r["line_no"] for r in corrupt_json_lines(parsed).collect()} == {2, 3, 4, 5, 6, 7}
 
 
 def test_roundtrip_audit_agrees(spark, sf001):
