@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +89,28 @@ def purchase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_ranking_of(lines_of(spark, tables_dir))
 
 
+class PurchaseReports(NamedTuple):
+    pair_counts: DataFrame
+    invoice_stats: DataFrame
+    ranking: DataFrame
+
+
+@contextmanager
+def purchase_reports(lines: DataFrame) -> Iterator[PurchaseReports]:
+    """Line counts per invoice and customer, mean quantities per invoice and the daily ranking.
+
+    All three read one cached copy of the columns they need. It is released at
+    the end of the ``with`` block, so run or write the reports inside it.
+    """
+    loaded = lines.select("invoice_no", "customer_id", "invoice_date", "quantity").persist()
+    try:
+        yield PurchaseReports(
+            count_invoice_customers(loaded), average_invoice_quantities(loaded), purchase_ranking_of(loaded)
+        )
+    finally:
+        loaded.unpersist()
+
+
 PURCHASE_RANKING_SQL = f"""
 SELECT customer_id, CAST({DUCK_INVOICE_TS} AS DATE) AS date, quantity,
        CAST(rank() OVER w AS INTEGER) AS quantity_rank,
@@ -100,13 +126,14 @@ WINDOW w AS (PARTITION BY customer_id, CAST({DUCK_INVOICE_TS} AS DATE) ORDER BY
 # ---------------------------------------------------------------- grouped summaries
 
 
-def invoice_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_invoice_customers(lines: DataFrame) -> DataFrame:
     """Lines per (invoice, customer) pair; a NULL customer is its own value."""
-    return (
-        lines_of(spark, tables_dir)
-        .groupBy("invoice_no", "customer_id")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
+    return lines.groupBy("invoice_no", "customer_id").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def invoice_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per (invoice, customer) pair of the typed lines."""
+    return count_invoice_customers(lines_of(spark, tables_dir))
 
 
 INVOICE_CUSTOMER_COUNTS_SQL = """
@@ -115,18 +142,19 @@ FROM retail_lines GROUP BY invoice_no, customer_id
 """
 
 
-def invoice_quantity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def average_invoice_quantities(lines: DataFrame) -> DataFrame:
     """Per invoice, the number of quantities and their mean."""
-    return (
-        lines_of(spark, tables_dir)
-        .groupBy("invoice_no")
-        .agg(
-            F.count("quantity").alias("quantity_count"),
-            F.avg(F.col("quantity").cast("double")).alias("avg_quantity"),
-        )
+    return lines.groupBy("invoice_no").agg(
+        F.count("quantity").alias("quantity_count"),
+        F.avg(F.col("quantity").cast("double")).alias("avg_quantity"),
     )
 
 
+def invoice_quantity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice, the number of quantities and their mean over the typed lines."""
+    return average_invoice_quantities(lines_of(spark, tables_dir))
+
+
 INVOICE_QUANTITY_STATS_SQL = """
 SELECT invoice_no, count(quantity) AS quantity_count, avg(quantity::DOUBLE) AS avg_quantity
 FROM retail_lines GROUP BY invoice_no

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.strings import to_int_strict
 from kestrel.operators.components import connected_components
 from kestrel.operators.text import letter_counts
-from kestrel.plans import graph, people, retail
+from kestrel.plans import graph, people, retail, retail_files
 from kestrel.sources.animals import parse_animal_lines
 from kestrel.sources.retail import parse_retail_csv
 from tests.compare import check_against_sql
@@ -80,3 +82,26 @@ def test_people_records_and_outliers(spark, sf001):
     outliers = people.age_outliers(spark, sf001)
     assert outliers.where("age between 0 and 100").count() == 0
     assert outliers.count() == people.people_of(spark, sf001).where("age < 0 or age > 100").count()
+
+
+def test_purchase_report_counts_walk_in_lines_for_the_invoice(spark):
+    """Made-up lines of two invoices; two lines of customer 7 tie, one line has no customer."""
+    day = dt.date(2026, 1, 5)
+    rows = [("f", 1, "10", 7, day, 5), ("f", 2, "10", 7, day, 5), ("f", 3, "10", None, day, 2), ("f", 4, "11", 7, day, -1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, invoice_no string, customer_id bigint, date date, quantity int")
+    got = {r["line_no"]: tuple(r)[6:] for r in retail_files.report_purchases(lines).collect()}
+    numbers = {got[1][5], got[2][5]}
+    assert numbers == {1, 2}
+    assert {n: (*r[:5], r[6]) for n, r in got.items()} == {
+        1: (2, 3, 4.0, 1, 1, 5), 2: (2, 3, 4.0, 1, 1, 5), 4: (1, 1, -1.0, 3, 2, 5)
+    }
+
+
+def test_reports_share_one_cached_copy(spark, sf001):
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before = stored().size()
+    with retail.purchase_reports(retail.lines_of(spark, sf001)) as reports:
+        for report in reports:
+            assert "InMemoryTableScan" in report._jdf.queryExecution().executedPlan().toString()
+        assert reports.pair_counts.count() and stored().size() > before
+    assert stored().size() == before
