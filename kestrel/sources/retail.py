@@ -66,22 +66,19 @@ def parse_retail_csv(csv_lines: DataFrame) -> DataFrame:
     Returns one row per non-blank, non-header line with the typed fields, the
     line text (one trailing carriage return removed) and ``reason``: NULL for a
     valid line, else the first failed rule. Parsing is pure column expressions
-    in a few stacked projections (fields, then types, then the verdict), so it
-    runs in the scan's tasks with no shuffle and each stage compiles to
-    compact generated code.
+    in a few steps (fields, then types, then the verdict), so it runs in the
+    scan's tasks with no shuffle.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = csv_lines.select("file_name", "line_no", text.alias("line")).where(
         (F.btrim(F.col("line"), F.lit(" \t")) != "") & (F.col("line") != RETAIL_CSV_HEADER)
     )
-    split = staged.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_CSV_FIELD), 1))
-    fields = split.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_fields").alias("_n"),
-        *[_unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(8)],
-    )
+    # A filter on the typed columns would be moved ahead of the projections and repeat the split for
+    # every use of a field. It cannot pass a generator, so two of these, of one row each, keep it behind.
+    found = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_CSV_FIELD), 1)
+    split = staged.select("*", F.explode(F.array(found)).alias("_fields"))
+    texts = [_unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(8)]
+    fields = split.select("file_name", "line_no", "line", F.inline(F.array(F.struct(F.size("_fields").alias("_n"), *texts))))
     qty, date, price, cust = F.col("_f3"), F.col("_f4"), F.col("_f5"), F.col("_f6")
     price_ok = price.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     whole = F.when(cust.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), F.regexp_replace(cust, r"\.0*\z", "").try_cast("bigint"))
