@@ -5,7 +5,8 @@ sampled by a difference cover: for any two places there is a shift of less than
 both to sampled positions. So wherever such a string repeats, two sampled suffixes begin with the same
 ``length - PERIOD + 1`` bytes. Sampled suffixes are named by that beginning, and equal names are brought together;
 suffixes whose name is unique are done with. The rest are named again by a longer range, which settles the
-inside of long repeats, and only the places near the ends of repeats are compared one by one.
+inside of long repeats. Near the ends of repeats, what two halves of the range have in common with others
+narrows down which places are compared one by one.
 """
 
 from __future__ import annotations
@@ -120,11 +121,11 @@ def _repeated(sent: DataFrame, places: str, firsts: str = "firsts") -> DataFrame
     return found.groupBy("doc").agg(F.collect_list("places").alias(places), F.collect_list("firsts").alias(firsts))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Number and bytes of each text, then its places from each further column."""
+def _texts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Number and bytes of each text, then its places from each of ``columns``."""
     for batch in batches:
-        data, bounds = utf8(batch.column(1))
-        numbers, marks = batch.column(0).to_pylist(), [c.to_pylist() for c in batch.columns[2:]]
+        data, bounds = utf8(batch.column("text"))
+        numbers, marks = batch.column("doc").to_pylist(), [batch.column(c).to_pylist() for c in columns]
         for i, doc in enumerate(numbers):
             found = [np.concatenate([np.empty(0, np.uint32), *(_unpack(x, np.uint32) for x in m[i] or [])]) for m in marks]
             yield doc, data[bounds[i] : bounds[i + 1]], *(x.astype(np.int64) for x in found)
@@ -150,20 +151,22 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     texts = documents.select(F.xxhash64("doc_id", "text").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // (16 << 20)
-    short, reach = length - PERIOD + 1, PERIOD - 1
+    short, reach, half = length - PERIOD + 1, PERIOD - 1, PERIOD // 2
+    # Names that only choose what is looked at more closely need no more bits than keep most apart.
+    spare = np.uint64(max(0, 56 - total.bit_length()))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = _Sender(parts)
         for doc, data in _texts(batches):
             if len(data) >= length:
                 places = np.flatnonzero(np.resize(_SAMPLED, len(data) - short + 1))
-                yield from sender.add(doc, places, _names(data, places, places + short))
+                yield from sender.add(doc, places, _names(data, places, places + short) >> spare)
         yield from sender.send()
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Name repeated samples by all bytes that a string can cover which is compared there."""
         sender = _Sender(parts)
-        for doc, data, near in _texts(batches):
+        for doc, data, near in _texts(batches, "near"):
             near.sort()
             starts, stops = np.maximum(near - reach, 0), np.minimum(near + length, len(data))
             # Where a text begins or ends close by, the sample's own place in the range counts, too.
@@ -171,20 +174,32 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
             yield from sender.add(doc, near, scramble(names))
         yield from sender.send()
 
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Name two parts of the range around samples that are not known to repeat in full: what all
+        strings share that start up to ``half`` bytes ahead of the sample, and what those further ahead
+        share. One sample of each repeated range takes part, too, so that it can be found from elsewhere."""
+        sender = _Sender(parts)
+        for doc, data, near, inside, firsts in _texts(batches, "near", "inside", "firsts"):
+            asked = np.union1d(np.setdiff1d(near, inside), firsts)
+            for late, start, stop in ((0, 0, length - half), (1, -half - 1, length - reach)):
+                fits = asked[(asked + start >= 0) & (asked + stop <= len(data))]
+                yield from sender.add(doc, 2 * fits + late, scramble(_names(data, fits + start, fits + stop) + np.uint64(late)) >> spare)
+        yield from sender.send()
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Name every string around samples that are not known to repeat in full. One sample of each
-        repeated range takes part, too, so that its strings can be found from elsewhere."""
+        """Name every string that shares such a part with another place."""
         sender = _Sender(parts)
-        for doc, data, near, inside, firsts in _texts(batches):
-            asked = np.concatenate([np.setdiff1d(near, inside), firsts])
-            places = np.flatnonzero(_cover(asked, reach, 0, len(data) - length + 1))
+        for doc, data, asked in _texts(batches, "asked"):
+            late, size = asked % 2 == 1, max(0, len(data) - length + 1)
+            close, far = asked[~late] // 2, asked[late] // 2 - half - 1
+            places = np.flatnonzero(_cover(close, half, 0, size) | _cover(far, reach - half - 1, 0, size))
             yield from sender.add(doc, places, _names(data, places, places + length))
         yield from sender.send()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept = [], []
-            for _, data, inside, ends in _texts([batch.select(["doc", "text", "inside", "ends"])]):
+            for _, data, inside, ends in _texts([batch], "inside", "ends"):
                 starts = _cover(inside, reach, 0, max(0, len(data) - length + 1))
                 starts[ends] = True
                 removed = _cover(np.flatnonzero(starts), 0, length - 1, len(data))
@@ -196,13 +211,13 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     named = "part bigint, names binary, docs binary, places binary"
     near = _repeated(texts.select("doc", "text").mapInArrow(sample, named), "near").select("doc", "near")
+    # All later steps read the same columns, so that the texts are shuffled by document only once.
     first = texts.join(near, "doc", "left")
-    inside = _repeated(first.where("near is not null").select("doc", "text", "near").mapInArrow(extend, named), "inside")
+    inside = _repeated(first.mapInArrow(extend, named), "inside")
     second = first.join(inside, "doc", "left")
-    ends = _repeated(
-        second.where("near is not null").select("doc", "text", "near", "inside", "firsts").mapInArrow(settle, named), "ends"
-    ).select("doc", "ends")
-    marked = second.join(ends, "doc", "left").select("doc", "text", "inside", "ends", "doc_id")
+    asked = _repeated(second.mapInArrow(narrow, named), "asked").select("doc", "asked")
+    ends = _repeated(texts.join(asked, "doc", "left").mapInArrow(settle, named), "ends").select("doc", "ends")
+    marked = texts.join(inside.select("doc", "inside"), "doc", "left").join(ends, "doc", "left")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut, f"doc_id {kind}, spans array<struct<start: bigint, bytes: bigint>>, kept binary")
 
