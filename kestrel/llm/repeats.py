@@ -28,6 +28,8 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 _SAMPLED = np.isin(np.arange(PERIOD), COVER)
 _SLICE = 1 << 20
+# The bits of a name that are sent beside its part.
+_SENT = np.uint64((1 << 56) - 1)
 # Places that are gathered before they are sent to be compared.
 _GATHER = 1 << 20
 
@@ -76,10 +78,12 @@ class _Sender:
             names &= ~np.uint64(1)
             order = np.argsort(names, kind="stable")
             same = names[order[1:]] == names[order[:-1]]
-            part = (names >> np.uint64(1)) % np.uint64(self.parts)
-            part = part.astype(np.int64)
+            alone = -1 - int(names[0] >> np.uint64(2))
+            # The part stands for some bits of the name; seven bytes hold the others and the mark.
+            names, part = np.divmod(names >> np.uint64(1), np.uint64(self.parts))
+            names, part = (names << np.uint64(1)) & _SENT, part.astype(np.int64)
             names[order[:-1][same]] |= np.uint64(1)
-            part[order[1:][same]] = -1 - int(names[0] >> np.uint64(2))
+            part[order[1:][same]] = alone
             order = np.argsort(part, kind="stable")
             rows = []
             for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
@@ -144,7 +148,8 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     Removes each byte that is covered by a string of ``length`` bytes which also starts elsewhere, in the
     same or another text; strings are judged on the input and never run across texts. ``spans`` are the
     removed runs (start from 0, bytes), ``kept`` is what is left of the UTF-8 bytes. A null text is empty.
-    Of a passage that repeats, every copy is removed. Strings are compared by 63-bit hashes.
+    Of a passage that repeats, every copy is removed. Strings are compared by hashes of 55 bits and more, up to 63 as the
+    input grows.
     """
     if length < PERIOD + 32:
         raise ValueError(f"length must be at least {PERIOD + 32}")
@@ -217,7 +222,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     second = first.join(inside, "doc", "left")
     asked = _repeated(second.mapInArrow(narrow, named), "asked").select("doc", "asked")
     ends = _repeated(texts.join(asked, "doc", "left").mapInArrow(settle, named), "ends").select("doc", "ends")
-    marked = texts.join(inside.select("doc", "inside"), "doc", "left").join(ends, "doc", "left")
+    marked = second.join(ends, "doc", "left")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut, f"doc_id {kind}, spans array<struct<start: bigint, bytes: bigint>>, kept binary")
 
