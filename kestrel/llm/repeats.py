@@ -155,10 +155,11 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD + 32}")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // (16 << 20)
+    parts = 1 + total // (24 << 20)
     short, reach, half = length - PERIOD + 1, PERIOD - 1, PERIOD // 2
-    # Names that only choose what is looked at more closely need no more bits than keep most apart.
-    spare = np.uint64(max(0, 56 - total.bit_length()))
+    # Names that only choose what is looked at more closely need no more bits than keep most apart;
+    # less those that the part stands for, they fit in four bytes at every size.
+    spare = np.uint64(max(0, 58 - total.bit_length()))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = _Sender(parts)
