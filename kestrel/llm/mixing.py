@@ -47,10 +47,11 @@ def fit_steps(
     """Projected-gradient steps that bring the domain totals to the target weights.
 
     ``members`` has ``tokens`` and ``posteriors`` of each document. Minimises the squared distance
-    of ``sum(rate * tokens * posterior)`` to the targets. The target total is the largest that no
-    domain has to repeat documents for. A step needs only the
-    totals under the present rates, which are added up where the documents lie: the driver sees
-    one number for each domain and partition sum.
+    of ``sum(rate * tokens * posterior)`` to the targets. The domain with the largest weight, of those
+    that have tokens, is used whole and sets the target total. A domain too scarce for its share is used
+    as far as ``most`` allows and stays under-filled, so it costs no text of the others. A step needs
+    only the totals under the present rates, which are added up where the documents lie: the driver
+    sees one number for each domain and partition sum.
     """
 
     def totals(pushes: list[np.ndarray]) -> np.ndarray:
@@ -69,11 +70,12 @@ def fit_steps(
         return found
 
     supply = totals([])
-    share = np.array(weights) / sum(weights)
-    wanted = share > 0
     if not supply.sum():
         return []
-    target = share * (supply[wanted] / share[wanted]).min()
+    share = np.where(supply > 0, weights, 0.0)
+    main = int(np.argmax(share))
+    total = supply[main] / share[main] if share[main] else 0.0
+    target = np.minimum(share * total, most * supply)
     pushes: list[np.ndarray] = []
     current = supply
     for _ in range(max_steps):
@@ -94,7 +96,8 @@ def mixing_rates(
     ``max_rows`` of them gives every document a posterior for each domain of ``weights``, in the order
     of their names. ``rate`` is how many copies of the document the mix should hold on average, from
     0 to ``most``. Documents without any word have no tokens and do not move the totals. Labels
-    outside ``weights`` are left out; a domain of ``weights`` that no label has gets posterior 0.
+    outside ``weights`` are left out; a domain of ``weights`` that no label has gets posterior 0, and the
+    others keep their weights relative to each other.
     """
     names = sorted(weights)
     chosen = bounded_sample(domains.where(F.col("domain").isin(names)), "doc_id", max_rows)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.languages import fit_languages, language_column
-from kestrel.llm.mixing import mixing_rates
+from kestrel.llm.mixing import _rates, fit_steps, mixing_rates
 from kestrel.llm.toxicity import fit_toxicity, toxicity_column
 
 WORDS = {
@@ -79,3 +80,20 @@ def test_mixing_meets_targets(spark, labelled):
     assert abs(good / (good + bad) - 0.9) < 0.02
     assert all(r["rate"] > 0.98 for r in rates if r["doc_id"] % 4)
     assert mixing_rates(documents.limit(0), domains.limit(0), {"good": 1.0}).count() == 0
+
+
+@pytest.mark.parametrize("scarce", [0, 2])
+def test_scarce_domain_costs_no_text_of_the_others(spark, scarce):
+    posteriors = np.array([[1.0, 0.0, 0.0]] * (900 - scarce) + [[0.0, 1.0, 0.0]] * 100 + [[0.0, 0.0, 1.0]] * scarce)
+    members = spark.createDataFrame([(10, p.tolist()) for p in posteriors], "tokens bigint, posteriors array<double>")
+    rates = _rates(posteriors, fit_steps(members, [0.96, 0.03, 0.01], 1.0), 1.0)[0]
+    clean, low, rare = rates @ posteriors
+    assert clean > 0.99 * (900 - scarce) and rare >= 0.99 * scarce
+    assert abs(low / clean - 0.03 / 0.96) < 0.01
+
+
+def test_mixing_keeps_text_if_a_domain_has_no_labels(spark, labelled):
+    documents, labels = labelled
+    domains = labels.where("doc_id is not null").select("doc_id", F.lit("good").alias("domain")).distinct()
+    rates = mixing_rates(documents, domains, {"good": 0.9, "bad": 0.1}).collect()
+    assert len(rates) == documents.count() and all(r["rate"] > 0.98 for r in rates)
