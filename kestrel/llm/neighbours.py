@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from kestrel.llm.decontamination import bind
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -33,25 +34,41 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argpartition(-axes, probes - 1, axis=1)[:, :probes]
 
 
-def _buckets_column(vector: Column, width: int, length: float, tables: int, probes: int) -> Column:
+def _width(size: int, lift: bool) -> int:
+    """The power of two that holds a vector and, with ``lift``, one more coordinate."""
+    return 1 << max(1, (size + lift - 1).bit_length())
+
+
+def _buckets_column(vector: Column, lift: Column, scale: Column, tables: int, probes: int) -> Column:
     """``array<int>``: the buckets of a vector in all tables.
 
-    With a ``length``, a coordinate is added that makes all vectors that long; the largest inner
-    product with a query is then the smallest angle to it.
+    With ``lift``, a coordinate is added that brings a vector to the length ``scale``; the largest inner
+    product with a query is then the smallest angle to it. A null ``scale`` leaves that coordinate 0.
     """
 
     @F.arrow_udf("array<int>")
-    def buckets(column: pa.Array) -> pa.Array:
-        given = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-        rows = np.zeros((len(given), width))
-        rows[:, : given.shape[1]] = given
-        if length:
-            rows[:, -1] += np.sqrt(np.maximum(length**2 - (given**2).sum(axis=1), 0))
-        found = np.concatenate([nearest_axes(rows, t, probes) + t * 2 * width for t in range(tables)], axis=1)
-        bounds = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel().astype(np.int32)))
-
-    return buckets(vector)
+    def buckets(vectors: pa.Array, lifts: pa.Array, scales: pa.Array) -> pa.Array:
+        sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        lifted = lifts.to_numpy(zero_copy_only=False).astype(bool)
+        lengths = scales.to_numpy(zero_copy_only=False).astype(float)
+        found = np.empty(len(vectors), object)
+        for size, lift in set(zip(sizes.tolist(), lifted.tolist(), strict=True)):
+            at = np.flatnonzero((sizes == size) & (lifted == lift))
+            given = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(len(at), size)
+            known = ~np.isnan(lengths[at])
+            # Only the direction counts, so very long and very short vectors are brought near 1 first.
+            given = given / np.where(known, lengths[at], np.abs(given).max(axis=1))[:, None]
+            width = _width(size, lift)
+            rows = np.zeros((len(at), width))
+            rows[:, :size] = given
+            if lift:
+                rows[:, size] = np.where(known, np.sqrt(np.maximum(1 - (given**2).sum(axis=1), 0)), 0)
+            own = [nearest_axes(rows, t, min(probes, 2 * width)) + t * 2 * width for t in range(tables)]
+            for i, row in zip(at, np.concatenate(own, axis=1).astype(np.int32), strict=True):
+                found[i] = row
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return buckets(vector, lift, scale)
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -75,55 +92,24 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return near.groupby("query_id").head(k)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 16, probes: int = 8, block_rows: int = 20_000
-) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: for each query row the ``k`` other rows with the largest
-    inner product, out of those that share a bucket with it; nearest first, ties to the smaller id.
-
-    ``vectors`` has ``vec_id`` and ``embedding``. Vectors that are null, zero or shorter than the
-    longest ones, or that hold a null or non-finite number, take no part, nor do rows without id. Of
-    equal vectors the ``k + 1`` smallest ids are indexed, which is all that a result can name. Buckets
-    of more than ``block_rows`` rows or queries are searched in blocks. More tables and probes find more
-    of the true neighbours and compare more rows.
-    """
-    spark = vectors.sparkSession
-    numbers = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = numbers.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    shape = usable.agg(F.max(F.size("vector")).alias("size"), F.max(length).alias("longest"), F.min(length).alias("shortest")).first()
-    size = shape["size"] or 1
-    lift = shape["shortest"] is not None and shape["shortest"] < 0.999 * shape["longest"]
-    width = 1 << max(1, (size + lift - 1).bit_length())
-    usable = usable.where(F.size("vector") == size)
-
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    indexed = usable.select("vec_id", "vector", F.row_number().over(copies).alias("copy")).where(F.col("copy") <= k + 1)
-    path = scratch_path(spark, "neighbours")
-    rows = indexed.select("vec_id", "vector", _buckets_column(F.col("vector"), width, shape["longest"] if lift else 0.0, tables, 1).alias("buckets"))
-    rows.write.parquet(f"{path}/rows")
-    asked = usable.where("is_query").select("vec_id", "vector", _buckets_column(F.col("vector"), width, 0.0, tables, min(probes, 2 * width)).alias("buckets"))
-    asked.write.parquet(f"{path}/queries")
-    rows, asked = (
-        spark.read.parquet(f"{path}/{side}").select("vec_id", "vector", F.explode("buckets").alias("bucket")) for side in ("rows", "queries")
-    )
+def _search(asked: DataFrame, rows: DataFrame, cell: list[str], k: int, block_rows: int) -> DataFrame:
+    """``(query_id, vec_id, score, rank)``: the ``k`` nearest rows of each query among those that share a
+    cell with it. Both sides have ``vec_id``, ``vector`` and the columns of ``cell``."""
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+        return side.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
-    # There are tables * 2 * width buckets at most.
-    sizes = F.broadcast(blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), "bucket"))
+    sizes = F.broadcast(blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), cell))
 
     def spread(side: DataFrame, own: str, other: str, own_blocks: str, other_blocks: str) -> DataFrame:
         """Each row in one block of its own side, repeated for every block of the other side."""
-        return side.join(sizes, "bucket").select(
-            "vec_id", "vector", "bucket",
+        return side.join(sizes, cell).select(
+            "vec_id", "vector", *cell,
             F.pmod(F.xxhash64("vec_id"), F.col(own_blocks)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other),
         )
 
-    keys = ["bucket", "row_block", "query_block"]
+    keys = [*cell, "row_block", "query_block"]
     near = (
         spread(asked, "query_block", "row_block", "query_blocks", "row_blocks")
         .groupBy(*keys)
@@ -132,7 +118,60 @@ def nearest_neighbours(
     )
     once = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def nearest_neighbours(
+    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 16, probes: int = 8, block_rows: int = 20_000
+) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: for each query row the ``k`` other rows with the largest
+    inner product, out of those that share a bucket with it; nearest first, ties to the smaller id.
+
+    ``vectors`` has ``vec_id`` and ``embedding``. Vectors are compared with those of their own size.
+    Vectors that are null or zero, or that hold a null or non-finite number, take no part, nor do rows
+    without id. Rows are hashed in bands of similar length, each with a scale of its own, and queries
+    probe every band, so a few very long vectors do not crowd the others into one bucket. Of equal
+    vectors the ``k + 1`` smallest ids are indexed, which is all that a result can name. Buckets of more
+    than ``block_rows`` rows or queries are searched in blocks. More tables and probes find more of the
+    true neighbours and compare more rows.
+    """
+    spark = vectors.sparkSession
+    numbers = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    length = bind(
+        F.array_max(F.transform("vector", F.abs)),
+        lambda top: top * F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / top) * (x / top))),
+    )
+    # Lengths in a band differ by a factor of at most the square root of 2; unit vectors lie mid-band.
+    usable = (
+        numbers.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+        .withColumn("size", F.size("vector"))
+        .withColumn("length", length)
+        .withColumn("band", F.round(2 * F.log2("length")).cast("int"))
+    )
+    found = usable.groupBy("size", "band").agg(F.max("length").alias("scale"), F.min("length").alias("shortest")).collect()
+    lifted = {b["size"] for b in found if b["shortest"] < 0.999 * b["scale"]}
+    bands = F.broadcast(
+        spark.createDataFrame([(b["size"], b["band"], b["scale"], b["size"] in lifted) for b in found], "size int, band int, scale double, lift boolean")
+    )
+    kinds = F.broadcast(bands.groupBy("size", "lift").agg(F.collect_list("band").alias("bands")))
+
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    indexed = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).join(bands, ["size", "band"])
+    path = scratch_path(spark, "neighbours")
+    row_buckets = _buckets_column(F.col("vector"), F.col("lift"), F.col("scale"), tables, 1)
+    indexed.select("vec_id", "vector", "size", "band", row_buckets.alias("buckets")).write.parquet(f"{path}/rows")
+    query_buckets = _buckets_column(F.col("vector"), F.col("lift"), F.lit(None).cast("double"), tables, probes)
+    asked = usable.where("is_query").select("vec_id", "vector", "size").join(kinds, "size")
+    asked.select("vec_id", "vector", "size", "bands", query_buckets.alias("buckets")).write.parquet(f"{path}/queries")
+    rows, asked = (spark.read.parquet(f"{path}/{side}") for side in ("rows", "queries"))
+
+    near = _search(
+        asked.select("vec_id", "vector", "size", "buckets", F.explode("bands").alias("band")).withColumn("bucket", F.explode("buckets")),
+        rows.withColumn("bucket", F.explode("buckets")),
+        ["size", "band", "bucket"], k, block_rows,
+    )
+    return near.select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

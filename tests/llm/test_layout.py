@@ -45,6 +45,25 @@ def test_neighbours_find_copies_in_order_and_most_true_ones(spark):
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def _share_found(spark, vectors: list[np.ndarray], queries: range) -> float:
+    """The share of the 20 true nearest, or of all others of the same size, that the search finds."""
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, F.col("vec_id").isin(list(queries))).collect()}
+    true = set()
+    for q in queries:
+        scores = sorted((-float(v @ vectors[q]), i) for i, v in enumerate(vectors) if i != q and len(v) == len(vectors[q]))
+        true |= {(q, i) for _, i in scores[:20]}
+    return len(found & true) / len(true)
+
+
+def test_neighbours_beside_one_very_long_vector_and_one_of_another_size(spark):
+    rng = np.random.default_rng(6)
+    vectors = list(rng.normal(size=(1500, 24)))
+    vectors[7] = vectors[7] * 1e6
+    vectors[9] = np.ones(25)
+    assert _share_found(spark, vectors, range(0, 1500, 20)) >= 0.9
+
+
 def test_event_log_folds_into_final_messages(spark):
     events = [
         ("a", 1, 1, "message", "user", "Hel"), ("a", 2, 1, "delta", None, "lo <|end|> \\p"),
