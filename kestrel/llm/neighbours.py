@@ -125,7 +125,8 @@ def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 16, probes: int = 8, block_rows: int = 20_000
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query row the ``k`` other rows with the largest
-    inner product, out of those that share a bucket with it; nearest first, ties to the smaller id.
+    inner product, out of those that share a bucket with it; nearest first, ties to the smaller id. A
+    query that finds fewer than ``k`` there is compared with all rows.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors are compared with those of their own size.
     Vectors that are null or zero, or that hold a null or non-finite number, take no part, nor do rows
@@ -171,6 +172,13 @@ def nearest_neighbours(
         rows.withColumn("bucket", F.explode("buckets")),
         ["size", "band", "bucket"], k, block_rows,
     )
+    near.write.parquet(f"{path}/near")
+    near = spark.read.parquet(f"{path}/near")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = asked.join(full, "vec_id", "left_anti").select("vec_id", "vector", "size")
+    if not short.isEmpty():
+        whole = _search(short, rows.select("vec_id", "vector", "size"), ["size"], k, block_rows)
+        near = near.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(whole)
     return near.select("query_id", "rank", "vec_id", "score")
 
 

@@ -64,6 +64,12 @@ def test_neighbours_beside_one_very_long_vector_and_one_of_another_size(spark):
     assert _share_found(spark, vectors, range(0, 1500, 20)) >= 0.9
 
 
+def test_neighbours_of_a_small_table_are_complete(spark):
+    rng = np.random.default_rng(7)
+    assert _share_found(spark, list(rng.normal(size=(15, 64))), range(15)) == 1
+    assert _share_found(spark, [v for v in np.eye(4) for _ in range(6)], range(24)) == 1
+
+
 def test_event_log_folds_into_final_messages(spark):
     events = [
         ("a", 1, 1, "message", "user", "Hel"), ("a", 2, 1, "delta", None, "lo <|end|> \\p"),
