@@ -70,8 +70,14 @@ _OPENING = (
     r"^(?:(?:this|the) (?:\w+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|provided)"
     r" under (?:the terms of )?(?:the |an |a )?|^spdx license identifier "
 )
-# Every known sentence holds one of these, so other texts need no closer look.
-_CUE = r"(?i)licen[sc]|permission|redistribut|copyright|free software|public domain|warrant"
+# Names of several words can stand alone. A lone "MIT" or "ISC" is no statement unless the text has an
+# opening or speaks of a licence elsewhere: "mit" is also a German word.
+_HEADS = sorted({re.split(r"[^a-z0-9]", name.lower())[0] for _, name in NAMES if re.search(r"[^A-Za-z0-9]", name)} - {"mit"})
+# Every notice, opening and name of several words holds one of these, so other texts need no closer look.
+_CUE = (
+    r"(?i)licen[sc]|permission|redistribut|copyright|free software|public domain|warrant"
+    r"|(?:released|distributed|published|available|provided)[^a-z0-9]+under|\b(?:" + "|".join(_HEADS) + r")\b"
+)
 _SENTENCE_END = r"[.!?;:]+(?=\s|$)|\n\s*\n"
 # A line that names the holder and year differs from text to text and ends what stands before it.
 _HOLDER_LINE = r"(?m)^.*copyright[ ,:]*(?:\(c\)|©|\d{4}).*$"

@@ -115,3 +115,16 @@ def test_every_known_notice_and_name_is_recognised(spark):
     frame = spark.createDataFrame(rows, "want string, text string")
     for r in frame.select("want", licenses.license_column(F.col("text"))["licenses"].alias("got")).collect():
         assert r["got"] == ([r["want"]] if r["want"] else []), r
+
+
+def _licences(spark, texts: list[str]) -> list[list[str]]:
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    return [r["got"] for r in frame.select("i", licenses.license_column(F.col("text"))["licenses"].alias("got")).orderBy("i").collect()]
+
+
+def test_each_opening_states_each_name_without_another_licence_word(spark):
+    verbs = ["Licensed", "Released", "Distributed", "Published", "Available", "Provided"]
+    cases = [(licence, f"A text.\n{verb} under {name}.\nMore.") for licence, name in licenses.NAMES for verb in verbs]
+    cases += [("CC-BY-4.0", "A text.\nCC BY 4.0\nMore.")]
+    assert _licences(spark, [text for _, text in cases]) == [[licence] for licence, _ in cases]
+    assert _licences(spark, ["Er kam\nmit\nihr."]) == [[]]
