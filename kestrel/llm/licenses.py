@@ -64,6 +64,10 @@ NAMES = [
     ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
 ]
+# Every licence is also named by its SPDX identifier, and so are relatives that have no notice above.
+_RELATIVES = ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later"]
+_SPDX = dict.fromkeys([*(licence for licence, _ in [*NOTICES, *NAMES]), *_RELATIVES])
+NAMES += [(licence, licence) for licence in _SPDX if (licence, licence) not in NAMES]
 
 # Openings of a short statement, after normalisation; the rest of the sentence is a name.
 _OPENING = (
@@ -78,6 +82,12 @@ _CUE = (
     r"(?i)licen[sc]|permission|redistribut|copyright|free software|public domain|warrant"
     r"|(?:released|distributed|published|available|provided)[^a-z0-9]+under|\b(?:" + "|".join(_HEADS) + r")\b"
 )
+# The third clause of the BSD licence names an organisation, whose name may hold full stops.
+_G = r"[^a-z0-9]+"
+_ENDORSER = (
+    rf"\bneither{_G}the{_G}names?{_G}of{_G}[\s\S]{{1,300}}?{_G}nor{_G}the{_G}names?{_G}of{_G}(?:its|their|the|any){_G}contributors\b"
+)
+_ANY_ENDORSER = "neither the name of the copyright holder nor the names of its contributors"
 _SENTENCE_END = r"[.!?;:]+(?=\s|$)|\n\s*\n"
 # A line that names the holder and year differs from text to text and ends what stands before it.
 _HOLDER_LINE = r"(?m)^.*copyright[ ,:]*(?:\(c\)|©|\d{4}).*$"
@@ -103,7 +113,8 @@ def sentence_rules() -> tuple[dict[str, int], list[tuple[str, list[int]]]]:
 def _identifiers(text: Column, known: dict[str, int], line_ends: bool) -> Column:
     """Known sentences of a text in order, as identifiers. With ``line_ends`` a line is also a sentence;
     without, a sentence may run over several lines."""
-    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _HOLDER_LINE, "\n\n"), _SENTENCE_END, "\n\n")
+    alike = F.regexp_replace(F.lower(text), _ENDORSER, _ANY_ENDORSER)
+    marked = F.regexp_replace(F.regexp_replace(alike, _HOLDER_LINE, "\n\n"), _SENTENCE_END, "\n\n")
     words = F.regexp_replace(marked, _NOT_WORD, " ")
     sentences = F.split(words, r"\n[\s]*" if line_ends else r"\n *\n[\s]*")
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])

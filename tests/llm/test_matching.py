@@ -128,3 +128,20 @@ def test_each_opening_states_each_name_without_another_licence_word(spark):
     cases += [("CC-BY-4.0", "A text.\nCC BY 4.0\nMore.")]
     assert _licences(spark, [text for _, text in cases]) == [[licence] for licence, _ in cases]
     assert _licences(spark, ["Er kam\nmit\nihr."]) == [[]]
+
+
+def test_spdx_line_of_every_reported_licence(spark):
+    names = sorted({licence for licence, _ in [*licenses.NOTICES, *licenses.NAMES]})
+    assert {"GPL-3.0-only", "LGPL-3.0-only", "AGPL-3.0-only", "MPL-2.0", "ISC", "BSD-2-Clause", "Unlicense"} <= set(names)
+    assert _licences(spark, [f"/* SPDX-License-Identifier: {name} */\nint x;" for name in names]) == [[name] for name in names]
+
+
+def test_bsd_notice_that_names_an_organisation(spark):
+    notices = dict(licenses.NOTICES)
+    rest = notices["BSD-2-Clause"][notices["BSD-2-Clause"].index("This software is provided") :]
+    # The organisations are made up for the test.
+    texts = [
+        (notices["BSD-3-Clause"] + "\n" + rest).replace("the copyright holder nor", f"{name} nor").replace("\n", "\n * ")
+        for name in ("Example Inc.", "the University of Nowhere, Dept. of\nTests,", "the copyright holder")
+    ]
+    assert _licences(spark, texts) == [["BSD-3-Clause"]] * 3
