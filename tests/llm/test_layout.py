@@ -24,6 +24,17 @@ def test_shards_are_even_though_one_text_fills_a_third(spark):
     assert shard_documents(spark.createDataFrame([], "doc_id int, text string"), 8).count() == 0
 
 
+def test_copies_stay_together_while_a_shard_has_room(spark):
+    rng = np.random.default_rng(8)
+    # Ten texts of 0.6 shards each: eight shards can hold eight of them whole.
+    rows = [(i, f"copy {i % 10} " + "word " * 18 if i < 3000 else "word " * int(rng.integers(1, 40))) for i in range(4000)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id int, text string"), 8).toPandas()
+    together = placed[placed["doc_id"] < 3000].groupby("text_crc32")["shard"].nunique()
+    assert len(together) == 10 and (together == 1).sum() == 8
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(placed) == 4000 and sizes.max() < 1.02 * sizes.min()
+
+
 def test_neighbours_find_copies_in_order_and_most_true_ones(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
