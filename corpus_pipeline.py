@@ -34,23 +34,36 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. A row that repeats an
-    id is a copy; a document without id cannot be chosen."""
-    chosen = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates: the one with the smallest id, or one without
+    id if none has any. Rows that share an id but not their text are different documents."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return docs.withColumn("row", row).join(chosen, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row`` key of id and text, as ids may be missing or shared."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items in at least a twentieth of their words."""
-    judged = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    keyed = _by_row(docs)
+    judged = contamination(keyed.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(judged.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
 
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that clean, low-quality and toxic text reach their target weights; none is
     repeated."""
-    rates = mixing_rates(docs, label_domains(read_table(spark, sf_dir, "labels")), DOMAIN_WEIGHTS, most=1.0)
-    return docs.join(rates.where(drawn(F.col("rate"), F.col("doc_id")) > 0).select("doc_id"), "doc_id", "left_semi")
+    keyed = _by_row(docs)
+    domains = keyed.select("doc_id", "row").join(label_domains(read_table(spark, sf_dir, "labels")), "doc_id")
+    rates = mixing_rates(
+        keyed.select(F.col("row").alias("doc_id"), "text"), domains.select(F.col("row").alias("doc_id"), "domain"), DOMAIN_WEIGHTS, most=1.0
+    )
+    drawn_rows = rates.where(drawn(F.col("rate"), F.col("doc_id")) > 0).select(F.col("doc_id").alias("row"))
+    return keyed.join(drawn_rows, "row", "left_semi").drop("row")
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
