@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,31 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+class _Places(NamedTuple):
+    """Places in documents, packed: each document in a row, how many of its places follow, and their gaps."""
+
+    docs: bytes
+    counts: bytes
+    gaps: bytes
+
+    @classmethod
+    def of(cls, docs: np.ndarray, places: np.ndarray) -> _Places:
+        heads = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+        gaps = np.diff(places, prepend=places[:1])
+        gaps[heads] = places[heads]
+        return cls(_pack(docs[heads]), _pack(np.diff(np.r_[heads, len(docs)]).astype(np.uint32)), _pack(gaps))
+
+
+def _read_places(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of everything that the rows hold in packed form."""
+    docs = np.concatenate([_unpack(x, np.int64) for x in rows["docs"]])
+    counts = np.concatenate([_unpack(x, np.uint32) for x in rows["counts"]]).astype(np.int64)
+    gaps = np.concatenate([_unpack(x, np.uint32) for x in rows["gaps"]])
+    heads = np.cumsum(counts) - counts
+    summed = np.cumsum(gaps, dtype=np.uint32)
+    return np.repeat(docs, counts), summed - np.repeat(summed[heads] - gaps[heads], counts)
+
+
 def _names(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit name for the bytes between ascending, short ranges' ends; the length counts, too."""
     names = np.empty(len(starts), np.uint64)
@@ -88,17 +114,16 @@ class _Sender:
             rows = []
             for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 own = int(part[group[0]])
-                rows.append((own, _pack(names[group]) if own >= 0 else b"", _pack(np.diff(docs[group], prepend=0)), _pack(places[group])))
-            columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "names", "docs", "places"])
+                rows.append((own, _pack(names[group]) if own >= 0 else b"", *_Places.of(docs[group], places[group])))
+            columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(5)]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "names", "docs", "counts", "gaps"])
         self.held, self.bytes = [], 0
 
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """The places of one part whose name is repeated, for each document, and those among them that
-    stand first under their name."""
-    docs = np.concatenate([np.cumsum(_unpack(x, np.int64)) for x in group["docs"]])
-    places = np.concatenate([_unpack(x, np.uint32) for x in group["places"]])
+def _compare(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The places of one part whose name is repeated, for each bucket of documents; a bit for each place
+    tells whether it stands first under its name."""
+    docs, places = _read_places(group)
     first = np.zeros(len(docs), bool)
     if group["part"].iloc[0] >= 0:
         names = np.concatenate([_unpack(x, np.uint64) for x in group["names"]])
@@ -109,8 +134,20 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         first[order[np.r_[True, ~same]]] = True
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
         docs, places, first = docs[repeated], places[repeated], first[repeated]
-    if not len(docs):
-        return pd.DataFrame({"doc": pd.Series(dtype="int64"), "places": [], "firsts": []})
+    bucket = (docs.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((docs, bucket))
+    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+    rows = [
+        (bucket[own[0]], *_Places.of(docs[own], places[own]), np.packbits(first[own]).tobytes()) for own in np.split(order, cuts) if len(own)
+    ]
+    return pd.DataFrame(rows, columns=["bucket", "docs", "counts", "gaps", "firsts"])
+
+
+def _by_document(group: pd.DataFrame) -> pd.DataFrame:
+    """The places of each document of a bucket, and those among them that stand first under their name."""
+    docs, places = _read_places(group)
+    sizes = [int(_unpack(x, np.uint32).sum()) for x in group["counts"]]
+    first = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(group["firsts"], sizes, strict=True)]).astype(bool)
     order = np.argsort(docs, kind="stable")
     docs, places, first = docs[order], places[order], first[order]
     cuts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
@@ -119,10 +156,14 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[np.r_[0, cuts]], "places": [x for x, _ in packed], "firsts": [x for _, x in packed]})
 
 
-def _repeated(sent: DataFrame, places: str, firsts: str = "firsts") -> DataFrame:
-    """``(doc, places, firsts)``: packed places whose name occurs more than once, for each document."""
-    found = sent.groupBy("part").applyInPandas(_compare, "doc bigint, places binary, firsts binary")
-    return found.groupBy("doc").agg(F.collect_list("places").alias(places), F.collect_list("firsts").alias(firsts))
+def _repeated(sent: DataFrame, buckets: int, places: str, firsts: str = "firsts") -> DataFrame:
+    """``(doc, places, firsts)``: packed places whose name occurs more than once, for each document.
+
+    They leave the parts in buckets of documents, since most parts hold only a few places of a document.
+    """
+    found = sent.groupBy("part").applyInPandas(lambda group: _compare(group, buckets), "bucket bigint, docs binary, counts binary, gaps binary, firsts binary")
+    split = found.groupBy("bucket").applyInPandas(_by_document, "doc bigint, places binary, firsts binary")
+    return split.select("doc", F.col("places").alias(places), F.col("firsts").alias(firsts))
 
 
 def _texts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -131,7 +172,7 @@ def _texts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         data, bounds = utf8(batch.column("text"))
         numbers, marks = batch.column("doc").to_pylist(), [batch.column(c).to_pylist() for c in columns]
         for i, doc in enumerate(numbers):
-            found = [np.concatenate([np.empty(0, np.uint32), *(_unpack(x, np.uint32) for x in m[i] or [])]) for m in marks]
+            found = [_unpack(m[i] or b"", np.uint32) for m in marks]
             yield doc, data[bounds[i] : bounds[i + 1]], *(x.astype(np.int64) for x in found)
 
 
@@ -155,7 +196,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD + 32}")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("doc"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // (24 << 20)
+    parts, buckets = 1 + total // (24 << 20), 1 + total // (4 << 20)
     short, reach, half = length - PERIOD + 1, PERIOD - 1, PERIOD // 2
     # Names that only choose what is looked at more closely need no more bits than keep most apart;
     # less those that the part stands for, they fit in four bytes at every size.
@@ -215,14 +256,14 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
             kind = pa.list_(pa.struct([("start", pa.int64()), ("bytes", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
 
-    named = "part bigint, names binary, docs binary, places binary"
-    near = _repeated(texts.select("doc", "text").mapInArrow(sample, named), "near").select("doc", "near")
+    named = "part bigint, names binary, docs binary, counts binary, gaps binary"
+    near = _repeated(texts.select("doc", "text").mapInArrow(sample, named), buckets, "near").select("doc", "near")
     # All later steps read the same columns, so that the texts are shuffled by document only once.
     first = texts.join(near, "doc", "left")
-    inside = _repeated(first.mapInArrow(extend, named), "inside")
+    inside = _repeated(first.mapInArrow(extend, named), buckets, "inside")
     second = first.join(inside, "doc", "left")
-    asked = _repeated(second.mapInArrow(narrow, named), "asked").select("doc", "asked")
-    ends = _repeated(texts.join(asked, "doc", "left").mapInArrow(settle, named), "ends").select("doc", "ends")
+    asked = _repeated(second.mapInArrow(narrow, named), buckets, "asked").select("doc", "asked")
+    ends = _repeated(texts.join(asked, "doc", "left").mapInArrow(settle, named), buckets, "ends").select("doc", "ends")
     marked = second.join(ends, "doc", "left")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut, f"doc_id {kind}, spans array<struct<start: bigint, bytes: bigint>>, kept binary")
