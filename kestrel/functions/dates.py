@@ -35,6 +35,12 @@ def parse_invoice_ts(col: Column) -> Column:
     return F.try_make_timestamp_ntz(*_fields(col), F.lit(0))
 
 
+def parse_any_invoice_ts(col: Column) -> Column:
+    """As ``parse_invoice_ts``, and ``yyyy-MM-dd HH:mm:ss`` text too."""
+    other = F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), col.try_cast("timestamp_ntz"))
+    return F.coalesce(parse_invoice_ts(col), other)
+
+
 def invoice_instant(col: Column) -> Column:
     """The invoice time as an instant (timestamp) whose UTC wall clock equals the text.
 

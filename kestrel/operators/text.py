@@ -37,6 +37,17 @@ def normalized_word_counts(lines: DataFrame, line_col: str = "line") -> DataFram
     return count_values(words.select(normalized_word(F.col("token")).alias("word")), "word")
 
 
+def kept_words(
+    lines: DataFrame, separators: str, stop_words: Sequence[str], line_col: str = "line", keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``word`` split at any separator character, without empties and stop words; ``keep`` names
+    columns to carry along."""
+    pattern = "[" + "".join("\\" + c if not c.isalnum() else c for c in separators) + "]"
+    pieces = lines.select(*keep, F.explode(F.split(F.col(line_col), pattern, -1)).alias("piece"))
+    words = pieces.select(*keep, normalized_word(F.col("piece")).alias("word"))
+    return words.where((F.col("word") != "") & ~F.col("word").isin(list(stop_words)))
+
+
 def stopword_counts(
     lines: DataFrame,
     separators: str,
@@ -44,11 +55,28 @@ def stopword_counts(
     line_col: str = "line",
 ) -> DataFrame:
     """Counts of words split at any separator character, without empties and stop words."""
-    pattern = "[" + "".join("\\" + c if not c.isalnum() else c for c in separators) + "]"
-    pieces = lines.select(F.explode(F.split(F.col(line_col), pattern, -1)).alias("piece"))
-    words = pieces.select(normalized_word(F.col("piece")).alias("word"))
-    kept = words.where((F.col("word") != "") & ~F.col("word").isin(list(stop_words)))
-    return count_values(kept, "word")
+    return count_values(kept_words(lines, separators, stop_words, line_col), "word")
+
+
+def term_weights(words: DataFrame, document: str, documents: DataFrame, frequent_share: float = 0.001) -> DataFrame:
+    """``(document, word, term_count, doc_count, weight)`` for each word of each document.
+
+    ``words`` has one row per occurrence; ``documents`` has one row per document, those without words included. The weight is the
+    count in the document times the logarithm of (documents / documents with the word).
+
+    A word that is in over ``frequent_share`` of the documents would put as many rows into one task of
+    a join. There are at most (distinct words of a mean document / ``frequent_share``) such words, so their
+    document counts are sent to all tasks; only rarer words are joined by a shuffle.
+    """
+    terms = words.groupBy(document, "word").agg(F.count(F.lit(1)).alias("term_count"))
+    held_by = terms.groupBy("word").agg(F.count(F.lit(1)).alias("doc_count"))
+    total = documents.count()
+    frequent = held_by.where(F.col("doc_count") > total * frequent_share)
+    rare = held_by.where(F.col("doc_count") <= total * frequent_share)
+    of_frequent = terms.join(F.broadcast(frequent), "word")
+    of_rare = terms.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(rare, "word")
+    weight = F.col("term_count") * F.log(F.lit(float(total)) / F.col("doc_count"))
+    return of_frequent.unionByName(of_rare).select(document, "word", "term_count", "doc_count", weight.alias("weight"))
 
 
 def letter_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import ensure_checkpoint_dir
+
 _GROUP = "_kestrel_group"
 _SLICE = "_kestrel_slice"
 _TIE_INDEX = "_kestrel_tie_index"
@@ -175,3 +177,23 @@ def ties_for_best(
         .where(F.col(value_col) == F.col("_kestrel_best_value"))
         .drop(_GROUP, "_kestrel_best_value")
     )
+
+
+def rows_below(df: DataFrame, value_col: str) -> DataFrame:
+    """``(value, rows, below)``: each distinct value, its number of rows, and the rows with a smaller value.
+
+    Rows are counted per value first. The values are then dealt out by range, so that
+    each task adds up its own range and the totals of the ranges before it complete the sum. Nothing but
+    one total for each range meets in one task. NULL is below all other values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    # Which range a value falls into must not change when a task runs again.
+    ranged = counts.repartitionByRange("value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_range").agg(F.sum("rows").alias("_total"))
+    earlier = F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    smaller = F.sum("rows").over(Window.partitionBy("_range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    return ranged.withColumn("_smaller", F.coalesce(smaller, F.lit(0))).join(F.broadcast(offsets), "_range").select(
+        "value", "rows", (F.col("_earlier") + F.col("_smaller")).alias("below")
+    )

@@ -42,16 +42,30 @@ def load_kv_table(spark: SparkSession, table: str, lines: DataFrame, source: str
     return spark.table(table).count()
 
 
-def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The key/value file kept as text, each stored line with the key and value read from it.
+# Key and value of a stored line, by the rules of ``parse_kv_lines``.
+_TEXT_TABLE_COLUMNS = """
+    CASE WHEN split_part(line, '\\u0001', 1) RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast(split_part(line, '\\u0001', 1) AS INT) END AS key,
+    CASE WHEN contains(line, '\\u0001') THEN substr(line, instr(line, '\\u0001') + 1) END AS value
+"""
+
+
+def load_text_table(spark: SparkSession, table: str, lines: DataFrame, source: str) -> DataFrame:
+    """Append a file's lines to the key/value table ``table``, created if absent, and return the stored lines.
 
-    The table's files hold the lines unchanged, U+0001 between key and value; a
-    repeated load of the same file replaces its lines.
+    ``table`` shows the columns key and value. It reads them from ``<table>_lines``, whose text files hold
+    every line unchanged, U+0001 between key and value. A repeated load of the same file replaces its lines.
     """
+    stored = f"{table}_lines"
+    catalog.create_table_if_absent(spark, stored, "line STRING, source STRING", ["source"], stored_as="text")
+    catalog.replace_partition(lines.select("line"), stored, {"source": source})
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {_TEXT_TABLE_COLUMNS} FROM {stored}")
+    return spark.sql(f"SELECT line, {_TEXT_TABLE_COLUMNS} FROM {stored}")
+
+
+def text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key/value file kept as a table of text files: each stored line with the key and value that the table shows."""
     table = catalog.table_name(spark, "kv_text", tables_dir)
-    catalog.create_table_if_absent(spark, table, "line STRING, source STRING", ["source"], stored_as="text")
-    catalog.replace_partition(read_table(spark, tables_dir, "kv_lines").select("line"), table, {"source": "kv_lines"})
-    return parse_kv_lines(spark.table(table), keep=("line",))
+    return load_text_table(spark, table, read_table(spark, tables_dir, "kv_lines"), "kv_lines")
 
 
 TEXT_TABLE_SQL = f"WITH {DUCK_KV} SELECT line, key, value FROM kv JOIN kv_lines USING (line_no)"

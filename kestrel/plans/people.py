@@ -54,9 +54,15 @@ def people_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.valid_people(src.classify_person_lines(read_table(spark, tables_dir, "person_lines")))
 
 
+# What the JSON people may say about a person; a file without a field gives NULL for it.
+JSON_FIELDS = (
+    "address struct<town: string, zip: string>, age bigint, favorite_color string, name string, salary bigint, tags array<string>"
+)
+
+
 def json_people_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed JSON people with an inferred schema."""
-    return src.read_json_lines(read_table(spark, tables_dir, "person_json"))
+    return src.read_json_lines(read_table(spark, tables_dir, "person_json"), expected=JSON_FIELDS)
 
 
 def parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +101,7 @@ def json_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines that are not complete JSON objects are published, see ``rejected_json``.
     """
-    parsed = src.parse_json_lines(read_table(spark, tables_dir, "person_json"))
+    parsed = src.parse_json_lines(read_table(spark, tables_dir, "person_json"), expected=JSON_FIELDS)
     rejected = {"person_json": src.corrupt_json_lines(parsed)}
     publish(spark, stable_path(spark, "rejected/person_json"), load_of(tables_dir), rejected)
     return src.json_records(parsed)

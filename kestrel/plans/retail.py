@@ -446,13 +446,15 @@ def customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines are summed per invoice first, so only invoices are ordered. Ordinary
     customers use one window; a customer proven very busy has its invoices
     summed per day in parallel, with earlier days' totals added from a
-    per-day table, so that customer is not one task.
+    per-day table, so that customer is not one task. A line whose own time is
+    written in another form still counts toward its invoice; an invoice without
+    any readable time is left out.
     """
-    lines = with_invoice_ts(lines_of(spark, tables_dir)).where(
-        F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()
-    )
-    invoices = lines.groupBy("customer_id", "invoice_no").agg(
-        F.min("invoice_ts").alias("invoice_ts"), F.sum(line_value()).alias("invoice_value")
+    lines = with_invoice_ts(lines_of(spark, tables_dir)).where(F.col("customer_id").isNotNull())
+    invoices = (
+        lines.groupBy("customer_id", "invoice_no")
+        .agg(F.min("invoice_ts").alias("invoice_ts"), F.sum(line_value()).alias("invoice_value"))
+        .where(F.col("invoice_ts").isNotNull())
     )
     running = windows.running_totals(
         invoices.withColumn("_day", F.to_date("invoice_ts")),
@@ -479,8 +481,8 @@ SELECT customer_id, invoice_no, invoice_ts, invoice_value,
 FROM (SELECT customer_id, invoice_no, min(invoice_ts) AS invoice_ts,
              sum(quantity::DOUBLE * unit_price) AS invoice_value
       FROM (SELECT *, {DUCK_INVOICE_TS} AS invoice_ts FROM retail_lines)
-      WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL
-      GROUP BY customer_id, invoice_no)
+      WHERE customer_id IS NOT NULL
+      GROUP BY customer_id, invoice_no HAVING min(invoice_ts) IS NOT NULL)
 WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_ts, invoice_no
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """

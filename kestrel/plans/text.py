@@ -67,6 +67,26 @@ GROUP BY word
 """
 
 
+def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each word says about its document: often there, rare in the corpus."""
+    lines = corpus(spark, tables_dir)
+    words = ops.kept_words(lines, STOPWORD_SEPARATORS, STOP_WORDS, keep=["doc_id"])
+    return ops.term_weights(words, "doc_id", lines.select("doc_id").distinct())
+
+
+TERM_WEIGHTS_SQL = f"""
+WITH words AS (
+  SELECT doc_id, {DUCK_NORMALIZE} AS word
+  FROM (SELECT doc_id, unnest(regexp_split_to_array(line, '[ ,.;:!?()&\\-]')) AS tok FROM text_lines)),
+terms AS (
+  SELECT doc_id, word, count(*) AS term_count FROM words
+  WHERE word <> '' AND word NOT IN ('the', 'and', 'of', 'a', 'to', 'in', 'is', 'it') GROUP BY ALL)
+SELECT doc_id, word, term_count, count(*) OVER (PARTITION BY word) AS doc_count,
+       term_count * ln((SELECT count(DISTINCT doc_id) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM terms
+"""
+
+
 def letter_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every lower-cased code point but the space."""
     return ops.letter_counts(corpus(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -12,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def arrow_uri(folder: str) -> str:
+    """The folder's address as Arrow's file systems know it: Spark's ``s3a://`` and ``s3n://`` are ``s3://`` there."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def write_partitions_once(df: DataFrame, folder: str) -> int:
     """Write each partition of ``df`` to the new folder ``folder`` as ``part-<index>.parquet``.
 
@@ -21,7 +27,7 @@ def write_partitions_once(df: DataFrame, folder: str) -> int:
     earlier one rather than adding rows. A folder that exists already is refused, as
     its files may come from other partitions. Returns the number of rows written.
     """
-    fs, base = pafs.FileSystem.from_uri(folder)
+    fs, base = pafs.FileSystem.from_uri(arrow_uri(folder))
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{folder} exists; each run needs a folder of its own")
     fs.create_dir(base, recursive=True)
@@ -30,7 +36,7 @@ def write_partitions_once(df: DataFrame, folder: str) -> int:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        task_fs, root = pafs.FileSystem.from_uri(folder)
+        task_fs, root = pafs.FileSystem.from_uri(arrow_uri(folder))
         temp = f"{root}/_tmp-{part:05d}-{uuid.uuid4().hex}.parquet"
         final = f"{root}/part-{part:05d}.parquet"
         rows = 0

@@ -77,11 +77,16 @@ def apply_runtime_schema(lines: DataFrame, names: str, line_col: str = "line") -
     )
 
 
+# A quoted field name, or the name of a type where a type stands.
+_NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|(?:^|(?<=: )|(?<=ARRAY<))(?:VOID|OBJECT|DECIMAL\(\d+,\s*\d+\))")
+
+
 def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
     """Struct type (DDL) merging the schemas of all well-formed JSON objects, inferred on the cluster.
 
     Each line is parsed as a variant and the per-row schemas are merged by an
     aggregate; only the one resulting schema string reaches the Spark driver.
+    Without any object the struct has no fields.
     """
     merged = (
         json_lines.where(F.ltrim(line_col).startswith("{"))
@@ -90,23 +95,28 @@ def infer_json_schema(json_lines: DataFrame, line_col: str = "line") -> str:
         .first()[0]
     )
     if not merged or not merged.startswith("OBJECT<"):
-        raise ValueError(f"no JSON objects to infer a schema from: {merged!r}")
+        return "STRUCT<>"
     # Match the JSON reader's inference: fractional numbers are doubles and
     # fields seen only as null or empty arrays are strings.
-    ddl = merged.replace("OBJECT<", "STRUCT<")
-    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
-    return ddl.replace("VOID", "STRING")
+    types = {"V": "STRING", "O": "STRUCT", "D": "DOUBLE"}
+    return _NAME_OR_TYPE.sub(lambda found: types.get(found[0][0], found[0]), merged)
 
 
-def parse_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line") -> DataFrame:
+def parse_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line", expected: str = "") -> DataFrame:
     """``(line_no, record, _corrupt_record)`` for every line, parsed with ``schema`` (inferred when omitted).
 
     ``_corrupt_record`` is the text of a line that is not one complete JSON
     object (truncated, empty, NULL or another kind of value), else NULL. If an object repeats
-    a field, the last one counts.
+    a field, the last one counts. ``expected`` declares fields that every record has, NULL throughout
+    where the content shows none.
     """
     ddl = schema or infer_json_schema(json_lines, line_col)
-    fields = StructType.fromDDL(ddl[len("STRUCT<") : -1] if ddl.upper().startswith("STRUCT<") else ddl)
+    ddl = ddl[len("STRUCT<") : -1] if ddl.upper().startswith("STRUCT<") else ddl
+    fields = StructType.fromDDL(ddl) if ddl else StructType()
+    absent = [field for field in (StructType.fromDDL(expected) if expected else []) if field.name not in fields.names]
+    fields = StructType(sorted([*fields, *absent], key=lambda field: field.name)) if absent else fields
+    if not len(fields):
+        raise ValueError("the lines hold no JSON field, and none is expected")
     line = F.col(line_col)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     record = F.from_json(line, StructType([*fields.fields, StructField("_corrupt_record", StringType())]), options)
@@ -119,9 +129,9 @@ def parse_json_lines(json_lines: DataFrame, schema: str | None = None, line_col:
     )
 
 
-def read_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line") -> DataFrame:
+def read_json_lines(json_lines: DataFrame, schema: str | None = None, line_col: str = "line", expected: str = "") -> DataFrame:
     """Complete JSON objects as typed rows with their ``line_no``; an absent or null field is NULL."""
-    return json_records(parse_json_lines(json_lines, schema, line_col))
+    return json_records(parse_json_lines(json_lines, schema, line_col, expected))
 
 
 def json_records(parsed: DataFrame) -> DataFrame:
