@@ -15,7 +15,7 @@ sorting groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,6 +179,29 @@ def ties_for_best(
     )
 
 
+def running_max(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value: Column,
+    out: str,
+    *,
+    current: bool = True,
+    slice_of: Callable[[Column], Column] = F.to_date,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` of the group so far, in ascending order of the time ``order_col``.
+
+    ``current=False`` leaves out the row itself. Each slice of time (a day, unless ``slice_of`` says otherwise) has a
+    small window of its own, and one row per slice carries the maximum on, so a large group is spread over its slices' tasks.
+    """
+    sliced = df.withColumn("_key", F.struct(*group_cols, slice_of(F.col(order_col)).alias("_slice"))).withColumn("_value", value)
+    running = Window.partitionBy("_key").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+    before = Window.partitionBy(*[F.col("_key")[c] for c in group_cols]).orderBy(F.col("_key")["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("_key").agg(F.max("_value").alias("_last")).select("_key", F.max("_last").over(before).alias("_before"))
+    within = sliced.withColumn("_within", F.max("_value").over(running))
+    return within.join(slices, "_key").select(*df.columns, F.greatest("_within", "_before").alias(out))
+
+
 def rows_below(df: DataFrame, value_col: str) -> DataFrame:
     """``(value, rows, below)``: each distinct value, its number of rows, and the rows with a smaller value.
 

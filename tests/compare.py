@@ -19,6 +19,7 @@ TABLES = [
     "person_addresses",
     "person_json",
     "animal_lines",
+    "events",
 ]
 
 
