@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph
+from kestrel.operators import graph, structure
 from kestrel.operators.components import connected_components
 from kestrel.sources.tables import read_table
 
@@ -103,3 +103,48 @@ def components(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = connected_components(edges_of(spark, tables_dir), "src", "dst")
     sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
     return parts.join(sizes, "component").select(F.col("node").alias("vertex"), "component", "vertices")
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each vertex whose members all reach each other along the links, and the group's size."""
+    groups = structure.strong_components(edges_of(spark, tables_dir))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
+    return groups.join(sizes, "component").select("vertex", "component", "vertices")
+
+
+STRONG_COMPONENTS_SQL = f"""
+WITH RECURSIVE {DUCK_EDGES.strip()},
+tc(src, dst) AS (SELECT src, dst FROM edges UNION SELECT tc.src, edges.dst FROM tc JOIN edges ON tc.dst = edges.src),
+groups AS (
+  SELECT vertex, least(vertex, coalesce(min(b.src), vertex)) AS component
+  FROM (SELECT src AS vertex FROM edges UNION SELECT dst FROM edges)
+  LEFT JOIN (SELECT x.src, x.dst FROM tc x JOIN tc y ON x.src = y.dst AND x.dst = y.src) b ON b.dst = vertex
+  GROUP BY vertex)
+SELECT vertex, component, count(*) OVER (PARTITION BY component) AS vertices FROM groups
+"""
+
+
+def triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles at every vertex, and how closely its neighbours are linked."""
+    return structure.triangle_counts(edges_of(spark, tables_dir))
+
+
+DUCK_NEIGHBOURS = """
+near AS (SELECT src AS v, dst AS w FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+nodes AS (SELECT src AS vertex FROM edges UNION SELECT dst FROM edges)
+"""
+
+TRIANGLES_SQL = f"""
+WITH {DUCK_EDGES.strip()}, {DUCK_NEIGHBOURS},
+corners AS (
+  SELECT a.v, count(*) AS n FROM near a JOIN near b ON a.w = b.v JOIN near c ON c.v = b.w AND c.w = a.v
+  WHERE b.v < b.w GROUP BY a.v)
+SELECT vertex, count(w) AS neighbours, coalesce(any_value(n), 0) AS triangles,
+       CASE WHEN count(w) > 1 THEN coalesce(any_value(n), 0) / (count(w) * (count(w) - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN near ON near.v = vertex LEFT JOIN corners ON corners.v = vertex GROUP BY vertex
+"""
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each vertex lies in a densely linked core."""
+    return structure.core_numbers(edges_of(spark, tables_dir))
