@@ -95,15 +95,17 @@ def pagerank(
         .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Every rank starts at 1, so the first shares need no join.
+    shares = out_degree.select("src", (F.lit(1.0) / F.col("out_degree")).alias("share"))
     ranks = out_degree.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank"))
     salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
     try:
         for done in range(1, rounds + 1):
             # Each vertex divides its rank once; the edges never meet the out-degrees.
-            share = (F.col("rank") / F.col("out_degree")).alias("share")
-            spread = ranks.withColumnRenamed("vertex", "src").join(out_degree, "src").select(
-                "src", F.explode(salts).alias("salt"), share
-            )
+            if done > 1:
+                share = (F.col("rank") / F.col("out_degree")).alias("share")
+                shares = ranks.withColumnRenamed("vertex", "src").join(out_degree, "src").select("src", share)
+            spread = shares.select("src", F.explode(salts).alias("salt"), "share")
             contributions = links.join(spread, ["src", "salt"]).select("dst", "share")
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("share")).alias("rank")
@@ -125,39 +127,27 @@ class ClosureLimitExceeded(RuntimeError):
 def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.
 
-    Semi-naive iteration: each round extends only the pairs found in the
-    previous round by one edge, keeps those not already known, and stops when
-    a round finds none. Each round's new pairs are checkpointed; the known set
-    is their union, checkpointed every few rounds to keep the plan short. Which
-    side of a join is broadcast follows from its measured bytes.
-    With ``max_rounds``, raises ``ClosureLimitExceeded`` rather than return a
-    partial closure.
+    Each round extends the pairs found in the round before by all known pairs, so the length of the
+    paths doubles, and keeps what is new; it stops when a round finds nothing. (A pair whose shortest path has more than n
+    edges, where all shorter ones are known, begins with a pair at distance n, which the last round found.) Each
+    round's new pairs are checkpointed; the known set is their union. Which side of a join is broadcast follows from
+    its measured bytes. With ``max_rounds``, raises ``ClosureLimitExceeded`` rather than return a partial closure.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    base = edges.select("src", "dst").distinct()
-    step = base.select(F.col("src").alias("mid"), F.col("dst").alias("next")).persist(StorageLevel.MEMORY_AND_DISK)
-    known = frontier = base.checkpoint(eager=True)
+    known = frontier = edges.select("src", "dst").distinct().checkpoint(eager=True)
     rounds_done = 0
-    try:
-        while max_rounds is None or rounds_done < max_rounds:
-            extended = (
-                frontier.join(step, frontier["dst"] == step["mid"])
-                .select(F.col("src"), F.col("next").alias("dst"))
-                .distinct()
-            )
-            # New pairs are counted while the checkpoint writes them, so a round is one job.
-            counted = Observation(f"closure-round-{rounds_done + 1}")
-            frontier = (
-                extended.join(known, ["src", "dst"], "left_anti")
-                .observe(counted, F.count(F.lit(1)).alias("rows"))
-                .checkpoint(eager=True)
-            )
-            if counted.get["rows"] == 0:
-                return known.checkpoint(eager=True)
-            rounds_done += 1
-            known = known.unionByName(frontier)
-            if rounds_done % 8 == 0:
-                known = known.checkpoint(eager=True)
-        raise ClosureLimitExceeded(f"no fixed point after {max_rounds} rounds")
-    finally:
-        step.unpersist()
+    while max_rounds is None or rounds_done < max_rounds:
+        step = known.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+        extended = frontier.join(step, frontier["dst"] == step["mid"]).select("src", F.col("next").alias("dst")).distinct()
+        # New pairs are counted while the checkpoint writes them, so a round is one job.
+        counted = Observation(f"closure-round-{rounds_done + 1}")
+        frontier = (
+            extended.join(known, ["src", "dst"], "left_anti")
+            .observe(counted, F.count(F.lit(1)).alias("rows"))
+            .checkpoint(eager=True)
+        )
+        if counted.get["rows"] == 0:
+            return known
+        rounds_done += 1
+        known = known.unionByName(frontier)
+    raise ClosureLimitExceeded(f"no fixed point after {max_rounds} rounds")

@@ -105,23 +105,33 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     )
 
 
-def _least_reaching(edges: DataFrame) -> DataFrame:
-    """``(vertex, value)``: the smallest vertex from which a path of ``edges`` (vertex, other) leads to each vertex, itself included."""
-    links = _spread(edges)
+def _least_ends(edges: DataFrame) -> DataFrame:
+    """``(vertex, from, to)``: the smallest vertex from which a path of ``edges`` (vertex, other) leads to each vertex, and
+    the smallest one that a path from it leads to; each vertex reaches itself."""
+    both = edges.select(F.inline(F.array(F.struct("vertex", "other", F.lit(True).alias("onward")), F.struct(F.col("other").alias("vertex"), F.col("vertex").alias("other"), F.lit(False).alias("onward")))))
+    links = _spread(both)
     try:
-        values = edges.select(F.explode(F.array("vertex", "other")).alias("vertex")).distinct().withColumn("value", F.col("vertex")).checkpoint()
+        start = F.struct(F.col("vertex").alias("from"), F.col("vertex").alias("to"))
+        values = links.select("vertex").distinct().withColumn("value", start).checkpoint()
         while True:
-            offered = _seen_by_others(links, values).groupBy("vertex").agg(F.min("value").alias("offered"))
+            copies = values.select("vertex", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+            offered = (
+                links.join(copies, ["vertex", "salt"])
+                .groupBy(F.col("other").alias("vertex"))
+                .agg(F.min(F.when(F.col("onward"), F.col("value.from"))).alias("before"), F.min(F.when(~F.col("onward"), F.col("value.to"))).alias("behind"))
+            )
+            # NULLs are skipped, so a vertex that is offered nothing keeps what it has.
+            lower = F.struct(F.least("value.from", "before").alias("from"), F.least("value.to", "behind").alias("to"))
             state = Observation()
-            fell = F.coalesce(F.col("offered") < F.col("value"), F.lit(False))
             values = (
                 values.join(offered, "vertex", "left")
-                .observe(state, F.count(F.when(fell, 1)).alias("fell"))
-                .select("vertex", F.least("value", "offered").alias("value"))
+                .select("vertex", lower.alias("lower"), (lower != F.col("value")).alias("fell"))
+                .observe(state, F.count(F.when(F.col("fell"), 1)).alias("fell"))
+                .select("vertex", F.col("lower").alias("value"))
                 .checkpoint()
             )
             if not state.get["fell"]:
-                return values
+                return values.select("vertex", "value.*")
     finally:
         links.unpersist()
 
@@ -138,9 +148,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     known = vertices(edges).select("vertex", F.lit(None).cast("string").alias("component")).checkpoint()
     left = edges.where("src <> dst").select(F.col("src").alias("vertex"), F.col("dst").alias("other")).distinct().checkpoint()
     while not left.isEmpty():
-        reached = _least_reaching(left).withColumnRenamed("value", "from")
-        reaching = _least_reaching(left.select(F.col("other").alias("vertex"), F.col("vertex").alias("other"))).withColumnRenamed("value", "to")
-        ends = reached.join(reaching, "vertex").checkpoint()
+        ends = _least_ends(left)
         found = ends.where(F.col("from") == F.col("to")).select("vertex", F.col("from").alias("found"))
         known = known.join(found, "vertex", "left").select("vertex", F.coalesce("component", "found").alias("component")).checkpoint()
         open_ends = ends.where(F.col("from") != F.col("to")).select("vertex", F.struct("from", "to").alias("value"))
