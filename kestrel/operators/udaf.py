@@ -3,7 +3,8 @@
 ``NativeAggregate`` keeps its state in built-in aggregate columns and finishes
 with a column expression: Spark combines partial states map-side, so this is
 the fast form. ``MergeableAggregate`` keeps an opaque Python state: each task
-reduces its Arrow batches to one state per key, and only those small partial
+reduces every Arrow batch to one state per key and hands it on at once, so its memory does
+not grow with the number of keys, and only those small partial
 states are shuffled and merged. Neither form ever loads a whole group at once.
 """
 
@@ -50,20 +51,20 @@ class MergeableAggregate:
         partial_schema = (key_schema + ", " if keys else "") + "_state binary"
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            states: dict[tuple, Any] = {}
+            whole, seen = zero(), False
             for batch in batches:
                 if batch.empty:
                     continue
-                if keys:
-                    for key, part in batch.groupby(keys, dropna=False, sort=False):
-                        key = key if isinstance(key, tuple) else (key,)
-                        key = tuple(None if _missing(x) else x for x in key)
-                        states[key] = reduce(states.get(key, zero()), part[list(inputs)])
-                else:
-                    states[()] = reduce(states.get((), zero()), batch[list(inputs)])
-            rows = [(*k, pickle.dumps(s)) for k, s in states.items()]
-            if rows:
+                if not keys:
+                    whole, seen = reduce(whole, batch[list(inputs)]), True
+                    continue
+                rows = []
+                for key, part in batch.groupby(keys, dropna=False, sort=False):
+                    key = key if isinstance(key, tuple) else (key,)
+                    rows.append((*(None if _missing(x) else x for x in key), pickle.dumps(reduce(zero(), part[list(inputs)]))))
                 yield pd.DataFrame(rows, columns=[*keys, "_state"])
+            if seen:
+                yield pd.DataFrame({"_state": [pickle.dumps(whole)]})
 
         def final(group: pd.DataFrame) -> pd.DataFrame:
             state = zero()

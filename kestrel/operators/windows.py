@@ -97,6 +97,7 @@ def running_totals(
     sum_col: str = "running_sum",
     count_col: str = "running_count",
     through_bucket_col: str | None = None,
+    through_field: str | None = None,
 ) -> DataFrame:
     """Row-by-row running sum and count of ``value_col`` within each group.
 
@@ -104,7 +105,9 @@ def running_totals(
     ``bucket_col`` (ascending), e.g. the day of a timestamp that ``order``
     starts with. ``through_bucket_col`` additionally receives the sum over all
     rows up to and including the whole current bucket (a RANGE frame on the
-    bucket).
+    bucket). Where one value can have very many rows, let the bucket be a struct of the value and a
+    range of the next order key, and name the value as ``through_field``: the RANGE frame then
+    goes by the value, while its rows are spread over several buckets.
 
     Each (group, bucket) is summed with its own small window, and the totals of
     all earlier buckets are added from a per-bucket table, so a large group is
@@ -123,19 +126,19 @@ def running_totals(
     before = Window.partitionBy(group_key).orderBy(F.col("_k")[bucket_col].asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    bucket = F.col("_k")[bucket_col]
+    through = Window.partitionBy(group_key).orderBy(bucket[through_field] if through_field else bucket)
     offsets = totals.select(
         "_k",
         F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_off_sum"),
         F.coalesce(F.sum("_b_count").over(before), F.lit(0)).alias("_off_count"),
-        "_b_sum",
+        *([F.sum("_b_sum").over(through).alias(through_bucket_col)] if through_bucket_col else []),
     )
     joined = rows.join(offsets, "_k")
     out = joined.withColumn(sum_col, F.col("_off_sum") + F.col("_local_sum")).withColumn(
         count_col, F.col("_off_count") + F.col("_local_count")
     )
-    if through_bucket_col:
-        out = out.withColumn(through_bucket_col, F.col("_off_sum") + F.col("_b_sum"))
-    return out.drop("_k", "_local_sum", "_local_count", "_off_sum", "_off_count", "_b_sum")
+    return out.drop("_k", "_local_sum", "_local_count", "_off_sum", "_off_count")
 
 
 def best_row_per_group(

@@ -56,15 +56,20 @@ def age_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("line_no", "name", "age", "age_rank", "dense_rank", "row_number")
 
 
+# Lines of the animal file whose equal animals may be summed by one task.
+LINES_PER_BUCKET = 100_000
+
+
 def running_age_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sums of age per species: by value range (ties share) and row by row.
 
-    Each species is summed per age in parallel, with the totals of older ages
-    added from a small per-age table, so it is not sorted in one task.
+    Each species is summed in parallel per age and range of lines, with the totals of what comes before
+    added from a small table, so that not even one age of a species is sorted in one task.
     """
     aged = animals_of(spark, tables_dir).where(F.col("age").isNotNull())
+    bucket = F.struct((-F.col("age").cast("bigint")).alias("age"), F.floor(F.col("line_no") / LINES_PER_BUCKET).alias("lines"))
     running = windows.running_totals(
-        aged.withColumn("_bucket", -F.col("age").cast("bigint")).withColumn("_age", F.col("age").cast("bigint")),
+        aged.withColumn("_bucket", bucket).withColumn("_age", F.col("age").cast("bigint")),
         ["name"],
         "_bucket",
         [F.col("_bucket"), F.col("line_no")],
@@ -72,6 +77,7 @@ def running_age_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
         sum_col="row_sum",
         count_col="_rows",
         through_bucket_col="range_sum",
+        through_field="age",
     )
     return running.select(
         "line_no",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.asof import latest_before, latest_fitting
 from kestrel.operators.text import term_weights
-from kestrel.operators.windows import rows_below
+from kestrel.operators.windows import rows_below, running_totals
 from kestrel.plans import kv, people, retail, retail_customers
 from kestrel.sinks.idempotent import arrow_uri
 from kestrel.sources.people import infer_json_schema
@@ -50,6 +50,19 @@ def test_rows_below_each_value(spark):
     }
 
 
+def test_one_value_is_summed_in_several_buckets(spark):
+    rnd = random.Random(5)
+    rows = [(n, rnd.choice([3, 3, 3, 1]), rnd.randint(1, 9)) for n in range(400)]
+    frame = spark.createDataFrame(rows, "n int, rank int, amount int").withColumns(
+        {"kind": F.lit("x"), "bucket": F.struct("rank", F.floor(F.col("n") / 50).alias("part"))}
+    )
+    found = running_totals(frame, ["kind"], "bucket", [F.col("bucket"), F.col("n")], "amount", through_bucket_col="through", through_field="rank")
+    for r in found.collect():
+        before = [a for n, rank, a in rows if (rank, n) <= (r["rank"], r["n"])]
+        assert (r["running_sum"], r["running_count"]) == (sum(before), len(before))
+        assert r["through"] == sum(a for _, rank, a in rows if rank <= r["rank"])
+
+
 def test_term_weights_are_the_same_for_frequent_and_rare_words(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c")]
     words, documents = spark.createDataFrame(rows, "doc int, word string"), spark.createDataFrame([(i,) for i in range(1, 5)], "doc int")
