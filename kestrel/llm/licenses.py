@@ -38,6 +38,15 @@ NOTICES = [
     ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
      GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
      your option) any later version."""),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or modify it under the terms of the
+     GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+     (at your option) any later version."""),
+    ("LGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+     GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version."""),
+    ("AGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+     GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version."""),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
@@ -65,15 +74,32 @@ NAMES = [
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
 ]
 # Every licence is also named by its SPDX identifier, and so are relatives that have no notice above.
-_RELATIVES = ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later"]
+_RELATIVES = ["LGPL-2.1-only"]
 _SPDX = dict.fromkeys([*(licence for licence, _ in [*NOTICES, *NAMES]), *_RELATIVES])
 NAMES += [(licence, licence) for licence in _SPDX if (licence, licence) not in NAMES]
+# Earlier identifiers of the GNU licences leave out "only", and statements may add later versions to a name.
+NAMES += [(licence, licence.removesuffix("-only")) for licence in _SPDX if licence.endswith("-only")]
+NAMES += [
+    (licence.replace("only", "or-later"), f"{name}{more}")
+    for licence, name in NAMES
+    if name.startswith("GNU")
+    for more in (" or later", " or any later version", " or (at your option) any later version")
+]
 
 # Openings of a short statement, after normalisation; the rest of the sentence is a name.
 _OPENING = (
     r"^(?:(?:this|the) (?:\w+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|provided)"
     r" under (?:the terms of )?(?:the |an |a )?|^spdx license identifier "
 )
+# The same opening within a sentence, with the name that follows it; whatever else the sentence says is cut off.
+_STATEMENT = (
+    r"\b(?:licensed|released|distributed|published|available|provided)\s+under\s+(?:the\s+terms\s+of\s+)?(?:(?:the|an|a)\s+)?("
+    + "|".join(sorted({r"\s+".join(re.findall("[a-z0-9]+", name.lower())) for _, name in NAMES}, key=lambda name: (-len(name), name)))
+    + r")(?![a-z0-9])"
+)
+# An SPDX line may join several identifiers, and may mark later versions by a plus sign.
+_SPDX_LINE = r"(?<=spdx-license-identifier:[^\n]{0,200})"
+_SPDX_JOIN = _SPDX_LINE + r"[ )]+(?:or|and|with)[ (]+"
 # Names of several words can stand alone. A lone "MIT" or "ISC" is no statement unless the text has an
 # opening or speaks of a licence elsewhere: "mit" is also a German word.
 _HEADS = sorted({re.split(r"[^a-z0-9]", name.lower())[0] for _, name in NAMES if re.search(r"[^A-Za-z0-9]", name)} - {"mit"})
@@ -89,8 +115,12 @@ _ENDORSER = (
 )
 _ANY_ENDORSER = "neither the name of the copyright holder nor the names of its contributors"
 _SENTENCE_END = r"[.!?;:]+(?=\s|$)|\n\s*\n"
-# A line that names the holder and year differs from text to text and ends what stands before it.
-_HOLDER_LINE = r"(?m)^.*copyright[ ,:]*(?:\(c\)|©|\d{4}).*$"
+# The holder and year differ from text to text. They end what stands before them, and a notice may follow on the same line.
+_HOLDER = (
+    r"(?m)copyright[ ,:]*(?:\(c\)|©|\d{4}).*?(?=\b(?:"
+    + "|".join(sorted({" ".join(text.lower().split()[:3]) for _, text in NOTICES}))
+    + r")\b|$)"
+)
 _NOT_WORD = r"[^a-z0-9\n]+"
 
 
@@ -114,8 +144,10 @@ def _identifiers(text: Column, known: dict[str, int], line_ends: bool) -> Column
     """Known sentences of a text in order, as identifiers. With ``line_ends`` a line is also a sentence;
     without, a sentence may run over several lines."""
     alike = F.regexp_replace(F.lower(text), _ENDORSER, _ANY_ENDORSER)
-    marked = F.regexp_replace(F.regexp_replace(alike, _HOLDER_LINE, "\n\n"), _SENTENCE_END, "\n\n")
-    words = F.regexp_replace(marked, _NOT_WORD, " ")
+    single = F.regexp_replace(F.regexp_replace(alike, _SPDX_LINE + r"\+", "-or-later"), _SPDX_JOIN, "\n\nspdx-license-identifier: ")
+    alike = F.when(F.contains(alike, F.lit("spdx-license-identifier:")), single).otherwise(alike)
+    marked = F.regexp_replace(F.regexp_replace(alike, _HOLDER, "\n\n"), _SENTENCE_END, "\n\n")
+    words = F.regexp_replace(F.regexp_replace(marked, _NOT_WORD, " "), _STATEMENT, "\n\n$1\n\n")
     sentences = F.split(words, r"\n[\s]*" if line_ends else r"\n *\n[\s]*")
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     names = F.transform(sentences, lambda s: F.regexp_replace(F.trim(F.regexp_replace(s, r"\s+", " ")), _OPENING, ""))

@@ -145,3 +145,18 @@ def test_bsd_notice_that_names_an_organisation(spark):
         for name in ("Example Inc.", "the University of Nowhere, Dept. of\nTests,", "the copyright holder")
     ]
     assert _licences(spark, texts) == [["BSD-3-Clause"]] * 3
+
+
+def test_licences_stated_in_ordinary_ways(spark):
+    # The holders are made up for the test.
+    notices = dict(licenses.NOTICES)
+    cases = [
+        ("Copyright (c) 2021 A. Person " + notices["MIT"], ["MIT"]),
+        ("The code is licensed under the MIT License, see below.", ["MIT"]),
+        ("/* " + notices["LGPL-2.1-or-later"].replace("\n", "\n * ") + " */", ["LGPL-2.1-or-later"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0+ AND BSD-3-Clause)\n", ["BSD-3-Clause", "GPL-2.0-or-later"]),
+        ("It is distributed under the terms of the GNU General Public License, version 2 or later, as is.", ["GPL-2.0-or-later"]),
+        ("Copyright 2020 by nobody, who was licensed under age.", []),
+    ]
+    assert _licences(spark, [text for text, _ in cases]) == [want for _, want in cases]
