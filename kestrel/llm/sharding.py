@@ -107,16 +107,20 @@ def shard_documents(documents: DataFrame, shards: int, bundles_per_shard: int =
     sizes = large[["size", "tokens", "rows"]].to_numpy(float) / totals * shards
     parts = np.minimum(large["pieces"], large["rows"]).to_numpy(np.int64)
     large["whole_shard"] = place_whole(sizes, parts, shards, bundles_per_shard)
-    large["own"] = np.where(large["whole_shard"] >= 0, bundles + np.arange(len(large)), -1)
+    # A group that stays whole still has a bundle for each of its pieces, all placed in one shard.
+    large["own"] = np.where(large["whole_shard"] >= 0, bundles + np.cumsum(large["pieces"]) - large["pieces"], -1)
+    shard_of_piece = np.repeat(large["whole_shard"].to_numpy(np.int64), large["pieces"])
     pieces = documents.sparkSession.createDataFrame(large[["group", "pieces", "own"]], "group long, pieces long, own long")
     piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0))
     hashed = F.pmod(F.xxhash64("group", piece), F.lit(bundles))
     bundled = measured.join(F.broadcast(pieces), "group", "left").withColumn(
-        "bundle", F.when(F.col("own") >= 0, F.col("own")).otherwise(hashed).cast("int")
+        "bundle", F.when(F.col("own") >= 0, F.col("own") + piece).otherwise(hashed).cast("int")
     )
     loads = bundled.groupBy("bundle").agg(*sums).orderBy("bundle").toPandas()
-    fixed = loads["bundle"].map(large.set_index("own")["whole_shard"].loc[lambda shard: shard >= 0]).fillna(-1)
-    loads["shard"] = place_bundles(loads[["size", "tokens", "rows"]].to_numpy(float), shards, fixed.to_numpy())
+    fixed = np.full(len(loads), -1)
+    own = (loads["bundle"] >= bundles).to_numpy()
+    fixed[own] = shard_of_piece[loads["bundle"].to_numpy()[own] - bundles]
+    loads["shard"] = place_bundles(loads[["size", "tokens", "rows"]].to_numpy(float), shards, fixed)
     loads["first_slot"] = loads.groupby("shard")["rows"].cumsum() - loads["rows"]
     placed = documents.sparkSession.createDataFrame(
         loads[["bundle", "shard", "first_slot"]], "bundle int, shard int, first_slot long"

@@ -35,6 +35,16 @@ def test_copies_stay_together_while_a_shard_has_room(spark):
     assert len(placed) == 4000 and sizes.max() < 1.02 * sizes.min()
 
 
+def test_a_text_that_fills_most_of_a_shard_is_numbered_in_pieces(spark):
+    rows = [(i, "same text" if i % 10 == 0 else f"word {i:04}") for i in range(8000)]
+    frame = shard_documents(spark.createDataFrame(rows, "doc_id int, text string"), 8)
+    placed = frame.toPandas()
+    copies = placed[placed["doc_id"] % 10 == 0]
+    assert copies["shard"].nunique() == 1 and len(copies) == 800
+    for _, shard in placed.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+
+
 def test_neighbours_find_copies_in_order_and_most_true_ones(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
