@@ -39,36 +39,45 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text"))
     chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(chosen, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+    keyed = docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"))
+    return keyed.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row`` key of id and text, as ids may be missing or shared."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    """Each document as ``doc``, under a ``row`` key of its id and text, as ids may be missing or shared."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct(*docs.columns).alias("doc"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark items in at least a twentieth of their words."""
+    """Drop documents that repeat benchmark items in at least a twentieth of their words. One without text stays."""
     keyed = _by_row(docs)
-    judged = contamination(keyed.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(judged.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
+    judged = contamination(keyed.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(judged.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that clean, low-quality and toxic text reach their target weights; none is
-    repeated."""
+    repeated. A document without text moves no total and is drawn like any other; without labels all stay."""
     keyed = _by_row(docs)
-    domains = keyed.select("doc_id", "row").join(label_domains(read_table(spark, sf_dir, "labels")), "doc_id")
+    domains = keyed.select("doc.doc_id", "row").join(label_domains(read_table(spark, sf_dir, "labels")), "doc_id")
     rates = mixing_rates(
-        keyed.select(F.col("row").alias("doc_id"), "text"), domains.select(F.col("row").alias("doc_id"), "domain"), DOMAIN_WEIGHTS, most=1.0
+        keyed.select(F.col("row").alias("doc_id"), "doc.text"), domains.select(F.col("row").alias("doc_id"), "domain"), DOMAIN_WEIGHTS, most=1.0
     )
     drawn_rows = rates.where(drawn(F.col("rate"), F.col("doc_id")) > 0).select(F.col("doc_id").alias("row"))
-    return keyed.join(drawn_rows, "row", "left_semi").drop("row")
+    return keyed.join(drawn_rows, "row", "left_semi").select("doc.*")
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard and its place there."""
-    return shard_documents(docs, SHARDS).select("document.*", "shard", "slot")
+    """Add each document's ``shard`` and its place there, ``slot``; a name that the documents have already gets
+    an underscore. A document without text takes up a place, too."""
+    placed = shard_documents(docs, SHARDS)
+    return placed.select("document.*", *[F.col(name).alias(_free_name(name, docs.columns)) for name in ("shard", "slot")])
+
+
+def _free_name(name: str, taken: list[str]) -> str:
+    while name.lower() in {column.lower() for column in taken}:
+        name += "_"
+    return name
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
