@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType
 from kestrel import sinks
 from kestrel.functions.strings import split_keep_inner
 from kestrel.operators import joins
+from kestrel.operators.text import normalized_word
 from kestrel.operators.udaf import mean_aggregate
 from kestrel.operators.windows import best_row_per_group, ties_for_best
 from kestrel.session import scratch_path, stable_path
@@ -469,3 +470,45 @@ def age_outliers(spark: SparkSession, tables_dir: str, youngest: int = 0, oldest
         .join(names, "name")
         .select("line_no", "name", "age", "name_people", "name_outliers", F.expr("name_outliers / name_people").alias("outlier_share"))
     )
+
+
+def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per name from the people file, the JSON people and the address book.
+
+    Names agree when they differ only in case or outer white space. All three sources are laid end to end and
+    grouped once, so matches in one never multiply the rows of another.
+    """
+    name = normalized_word(F.col("name")).alias("name")
+    file = people_of(spark, tables_dir).select(
+        name, F.lit("file").alias("source"), F.col("age").cast("bigint").alias("age"), normalized_word(F.col("role")).alias("role")
+    )
+    json = json_people_of(spark, tables_dir).select(name, F.lit("json").alias("source"), F.col("age").cast("bigint").alias("age"), "salary")
+    book = read_table(spark, tables_dir, "person_addresses").select(name, F.lit("book").alias("source"), "address")
+    every = file.unionByName(json, allowMissingColumns=True).unionByName(book, allowMissingColumns=True)
+    return every.where("name <> ''").groupBy("name").agg(
+        F.count_if(F.col("source") == "file").alias("file_people"),
+        F.count_if(F.col("source") == "json").alias("json_people"),
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
+        F.avg("salary").alias("avg_salary"),
+        F.array_sort(F.collect_set(F.when(F.col("role") != "", F.col("role")))).alias("roles"),
+        F.array_sort(F.collect_set("address")).alias("addresses"),
+    )
+
+
+def _duck_clean(column: str) -> str:
+    return f"lower(regexp_replace({column}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'))"
+
+
+PROFILES_SQL = f"""
+WITH {DUCK_PEOPLE.strip()}, {DUCK_JSON_PEOPLE.strip()},
+every AS (
+  SELECT {_duck_clean('name')} AS name, 'file' AS source, age::BIGINT AS age, NULL::BIGINT AS salary, {_duck_clean('role')} AS role, NULL AS address FROM people
+  UNION ALL SELECT {_duck_clean('name')}, 'json', age, salary, NULL, NULL FROM jp
+  UNION ALL SELECT {_duck_clean('name')}, 'book', NULL, NULL, NULL, address FROM person_addresses)
+SELECT name, count(*) FILTER (source = 'file') AS file_people, count(*) FILTER (source = 'json') AS json_people,
+       min(age) AS min_age, max(age) AS max_age, avg(salary) AS avg_salary,
+       coalesce(list_sort(list(DISTINCT role) FILTER (role <> '')), []) AS roles,
+       coalesce(list_sort(list(DISTINCT address) FILTER (address IS NOT NULL)), []) AS addresses
+FROM every WHERE name <> '' GROUP BY name
+"""

@@ -104,6 +104,22 @@ def test_equal_customers_share_a_score(spark, tmp_path):
     assert got == {1: (4, 1, Decimal("1.00"), 1, 1, 1), 2: (4, 1, Decimal("1.00"), 1, 1, 1), 3: (0, 2, Decimal("3.80"), 4, 4, 4)}
 
 
+def test_cohorts_have_a_row_for_months_without_purchases(spark, tmp_path):
+    rows = [("1", "A", 1, "1/5/2026 9:00", 1.0, 1), ("2", "A", 1, "2026-01-31 09:00:00", 1.0, 2), ("3", "A", 1, "3/1/2026 9:00", 1.0, 1), ("4", "A", 1, "3/9/2026 9:00", 1.0, 1)]
+    got = sorted(tuple(r) for r in retail_customers.cohort_retention(spark, _retail(spark, tmp_path, rows)).collect())
+    january = dt.date(2026, 1, 1)
+    assert got == [(january, 0, 2, 2, 1.0), (january, 1, 2, 0, 0.0), (january, 2, 2, 1, 0.5)]
+
+
+def test_a_price_holds_until_a_day_with_another_one(spark, tmp_path):
+    days = [(1, 2.0), (1, 3.0), (3, 3.0), (5, 2.0), (5, 2.0), (5, 9.0), (8, 3.0)]
+    rows = [(str(n), "A", 1, f"1/{day}/2026 9:00", price, 1) for n, (day, price) in enumerate(days)]
+    got = sorted(tuple(r)[1:] for r in retail_customers.price_history(spark, _retail(spark, tmp_path, rows)).collect())
+    january = [dt.date(2026, 1, day) for day in range(1, 10)]
+    assert [r[:1] + r[2:] for r in got] == [(january[0], 3.0), (january[4], 2.0), (january[7], 3.0)]
+    assert [r[1] for r in got] == [january[3], january[6], None]
+
+
 def test_salary_is_null_without_any_salary_or_record(spark, tmp_path):
     for name, lines in (("none", ['{"name": "A"}']), ("empty", ["", "[1]"])):
         spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string").write.parquet(f"{tmp_path}/{name}/person_json.parquet")
