@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.llm.chat import final_messages, read_turns, render_conversations, unescape
-from kestrel.llm.neighbours import nearest_neighbours
+from kestrel.llm.neighbours import nearest_buckets, nearest_neighbours, probes_to_find
 from kestrel.llm.sharding import shard_documents
 
 
@@ -66,10 +66,10 @@ def test_neighbours_find_copies_in_order_and_most_true_ones(spark):
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
-def _share_found(spark, vectors: list[np.ndarray], queries: range) -> float:
+def _share_found(spark, vectors: list[np.ndarray], queries: range, **options: int) -> float:
     """The share of the 20 true nearest, or of all others of the same size, that the search finds."""
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
-    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, F.col("vec_id").isin(list(queries))).collect()}
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, F.col("vec_id").isin(list(queries)), **options).collect()}
     true = set()
     for q in queries:
         scores = sorted((-float(v @ vectors[q]), i) for i, v in enumerate(vectors) if i != q and len(v) == len(vectors[q]))
@@ -85,6 +85,25 @@ def test_neighbours_beside_one_very_long_vector_and_one_of_another_size(spark):
     assert _share_found(spark, vectors, range(0, 1500, 20)) >= 0.9
 
 
+def test_probes_to_find_a_row_match_the_order_of_buckets():
+    rng = np.random.default_rng(9)
+    queries, rows = rng.normal(size=(2, 30, 8))
+    needed = probes_to_find(queries, rows, 1)
+    for hashes in (1, 2):
+        order = nearest_buckets(queries, 0, hashes, 16**hashes)
+        own = nearest_buckets(rows, 0, hashes, 1)
+        assert (np.argmax(order == own, axis=1) + 1).tolist() == needed[:, hashes - 1].tolist()
+        assert all(len(set(buckets)) == 16**hashes for buckets in order.tolist())
+        assert (nearest_buckets(queries, 0, hashes, 5) == order[:, :5]).all()
+
+
+def test_neighbours_with_pairs_of_axes(spark):
+    rng = np.random.default_rng(10)
+    centres = rng.normal(size=(40, 24))
+    vectors = [centres[i % 40] + 0.3 * rng.normal(size=24) for i in range(1600)]
+    assert _share_found(spark, vectors, range(0, 1600, 20), send_rows=0) >= 0.9
+
+
 def test_neighbours_of_a_small_table_are_complete(spark):
     rng = np.random.default_rng(7)
     assert _share_found(spark, list(rng.normal(size=(15, 64))), range(15)) == 1
