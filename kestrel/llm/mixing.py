@@ -42,16 +42,17 @@ def _rates(posteriors: np.ndarray, pushes: list[np.ndarray], most: float) -> tup
 
 
 def fit_steps(
-    members: DataFrame, weights: list[float], most: float, max_steps: int = 24, tolerance: float = 1e-3
+    members: DataFrame, weights: list[float], most: float, give_up: float = 0.05, max_steps: int = 24, tolerance: float = 1e-4
 ) -> list[np.ndarray]:
     """Projected-gradient steps that bring the domain totals to the target weights.
 
     ``members`` has ``tokens`` and ``posteriors`` of each document. Minimises the squared distance
     of ``sum(rate * tokens * posterior)`` to the targets. The domain with the largest weight, of those
-    that have tokens, is used whole and sets the target total. A domain too scarce for its share is used
-    as far as ``most`` allows and stays under-filled, so it costs no text of the others. A step needs
-    only the totals under the present rates, which are added up where the documents lie: the driver
-    sees one number for each domain and partition sum.
+    that have tokens, sets the target total. Documents that belong to several domains at once may keep
+    the others above their shares; the share ``give_up`` of the main domain's tokens may then be left out with
+    them. Where that is not enough, the steps end in the least-squares compromise between both. A domain too
+    scarce for its share is used as far as ``most`` allows and stays under-filled, so it costs no text of the others. A step needs only the totals under the present rates, which are
+    added up where the documents lie: the driver sees one number for each domain and partition sum.
     """
 
     def totals(pushes: list[np.ndarray]) -> np.ndarray:
@@ -74,12 +75,22 @@ def fit_steps(
         return []
     share = np.where(supply > 0, weights, 0.0)
     main = int(np.argmax(share))
-    total = supply[main] / share[main] if share[main] else 0.0
-    target = np.minimum(share * total, most * supply)
+    if not share[main]:
+        return []
+    # What each domain should hold for every token of the main one.
+    ratio = share / share[main]
+    others = np.arange(len(ratio)) != main
+    reach = 1 + (ratio[others] ** 2).sum()
     pushes: list[np.ndarray] = []
     current = supply
     for _ in range(max_steps):
-        push = (target - current) / supply.sum()
+        wanted = ratio * current[main]
+        missing = np.minimum(wanted, most * supply) - current
+        missing[main] = np.clip(current[main], (1 - give_up) * supply[main], supply[main]) - current[main]
+        # More of the main domain also moves what the others should hold.
+        push = missing.copy()
+        push[main] -= (missing * ratio)[others & (wanted < most * supply)].sum()
+        push /= supply.sum() * reach
         if np.abs(push).max() < tolerance:
             break
         pushes.append(push)

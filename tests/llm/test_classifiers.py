@@ -92,6 +92,19 @@ def test_scarce_domain_costs_no_text_of_the_others(spark, scarce):
     assert abs(low / clean - 0.03 / 0.96) < 0.01
 
 
+@pytest.mark.parametrize(("mixed", "met", "kept"), [(60, True, 0.95), (600, False, 0.85)])
+def test_documents_of_several_domains_give_way_to_the_targets(spark, mixed, met, kept):
+    kinds = [([0.99, 0.008, 0.002], 1000), ([0.5, 0.45, 0.05], mixed), ([0.0, 1.0, 0.0], 30), ([0.0, 0.0, 1.0], 20)]
+    posteriors = np.array([shares for shares, count in kinds for _ in range(count)])
+    members = spark.createDataFrame([(10, p.tolist()) for p in posteriors], "tokens bigint, posteriors array<double>")
+    rates = _rates(posteriors, fit_steps(members, [0.96, 0.03, 0.01], 1.0, give_up=0.05), 1.0)[0]
+    totals = rates @ posteriors
+    shares = totals / totals.sum()
+    assert (shares[1] < 0.035 and shares[2] < 0.015) == met
+    assert totals[0] > kept * posteriors[:, 0].sum()
+    assert rates[:1000].min() > 0.95
+
+
 def test_mixing_keeps_text_if_a_domain_has_no_labels(spark, labelled):
     documents, labels = labelled
     domains = labels.where("doc_id is not null").select("doc_id", F.lit("good").alias("domain")).distinct()
