@@ -1,8 +1,8 @@
 """The structure of a link graph: triangles, cores and strongly connected groups.
 
-Links are kept hash-partitioned by (vertex, salt), where the salt is a hash of the other end. So a vertex
-with very many links is spread over ``SALTS`` tasks, and in each round only one value per vertex moves. Rounds cut
-their lineage with ``DataFrame.checkpoint`` and go on until one changes nothing.
+Links are kept hash-partitioned by (vertex, salt). The salt is 0, but for a vertex with very many links it is a hash
+of the other end, which spreads them over ``SALTS`` tasks. So in each round one value per vertex moves, and ``SALTS`` copies
+of it only for those few vertices. Rounds cut their lineage with ``DataFrame.checkpoint`` and go on until one changes nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kestrel.session import ensure_checkpoint_dir
 
 SALTS = 8
+# A vertex with more links than this is spread over several tasks.
+_MANY_LINKS = 10_000
 
 
 def vertices(edges: DataFrame) -> DataFrame:
@@ -27,17 +29,27 @@ def neighbour_links(edges: DataFrame) -> DataFrame:
     return apart.select(F.inline(F.array(F.struct(F.col("src").alias("vertex"), F.col("dst").alias("other")), F.struct(F.col("dst").alias("vertex"), F.col("src").alias("other"))))).distinct()
 
 
-def _spread(links: DataFrame) -> DataFrame:
-    """The links (vertex, other), cached where the values of their ``vertex`` will be sent to."""
+def _spread(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links (vertex, other), cached where the values of their ``vertex`` will be sent to, and the vertices that are spread.
+
+    ``links`` is read twice. The spread vertices are few: each has over ``_MANY_LINKS`` links.
+    """
     ensure_checkpoint_dir(links.sparkSession)
-    salted = links.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(SALTS)).cast("int"))
-    return salted.repartition("vertex", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    busy = links.groupBy("vertex").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _MANY_LINKS).select("vertex", F.lit(SALTS).alias("salts")).checkpoint()
+    salt = F.when(F.col("salts").isNull(), 0).otherwise(F.pmod(F.xxhash64("other"), F.lit(SALTS))).cast("int")
+    salted = links.join(F.broadcast(busy), "vertex", "left").select("vertex", "other", *[c for c in links.columns if c not in ("vertex", "other")], salt.alias("salt"))
+    return salted.repartition("vertex", "salt").persist(StorageLevel.MEMORY_AND_DISK), busy
+
 
+def _copies(values: DataFrame, busy: DataFrame) -> DataFrame:
+    """``(vertex, value, salt)``: each value once for every task that holds links of its vertex."""
+    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+    return values.join(F.broadcast(busy), "vertex", "left").select("vertex", "value", F.explode(salts).alias("salt"))
 
-def _seen_by_others(links: DataFrame, values: DataFrame) -> DataFrame:
+
+def _seen_by_others(links: DataFrame, values: DataFrame, busy: DataFrame) -> DataFrame:
     """``(vertex, value)`` for each link: its other end, with the value of the vertex that it leads from."""
-    copies = values.select("vertex", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    return links.join(copies, ["vertex", "salt"]).select(F.col("other").alias("vertex"), "value")
+    return links.join(_copies(values, busy), ["vertex", "salt"]).select(F.col("other").alias("vertex"), "value")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -46,14 +58,15 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     Every link leads from its end with fewer neighbours to the one with more. Then no vertex has over
     sqrt(2 * links) links that lead away, and only those are paired: a vertex with very many neighbours never pairs them.
     """
-    links = _spread(neighbour_links(edges))
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    links, busy = _spread(neighbour_links(edges))
     try:
         degrees = links.groupBy("vertex").agg(F.count(F.lit(1)).alias("value"))
-        copies = degrees.select("vertex", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
         end = F.struct(F.col("value").alias("degree"), "vertex")
         # Both directions of a link meet here, each with the degree of its own vertex.
         rising = (
-            links.join(copies, ["vertex", "salt"])
+            links.join(_copies(degrees, busy), ["vertex", "salt"])
             .groupBy(F.least("vertex", "other").alias("a"), F.greatest("vertex", "other").alias("b"))
             .agg(F.min(end).alias("low"), F.max(end).alias("high"))
             .select("low", "high")
@@ -79,12 +92,13 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     its neighbours still stand at k or more; where nothing falls any further, the numbers are the cores. Neighbours
     are counted per value, so a vertex never gathers them.
     """
-    links = _spread(neighbour_links(edges))
+    ensure_checkpoint_dir(edges.sparkSession)
+    links, busy = _spread(neighbour_links(edges))
     try:
         degrees = links.groupBy("vertex").agg(F.count(F.lit(1)).alias("value")).checkpoint()
         values, before = degrees, None
         while True:
-            counts = _seen_by_others(links, values).groupBy("vertex", "value").agg(F.count(F.lit(1)).alias("n"))
+            counts = _seen_by_others(links, values, busy).groupBy("vertex", "value").agg(F.count(F.lit(1)).alias("n"))
             at_least = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
             state = Observation()
             values = (
@@ -109,14 +123,14 @@ def _least_ends(edges: DataFrame) -> DataFrame:
     """``(vertex, from, to)``: the smallest vertex from which a path of ``edges`` (vertex, other) leads to each vertex, and
     the smallest one that a path from it leads to; each vertex reaches itself."""
     both = edges.select(F.inline(F.array(F.struct("vertex", "other", F.lit(True).alias("onward")), F.struct(F.col("other").alias("vertex"), F.col("vertex").alias("other"), F.lit(False).alias("onward")))))
-    links = _spread(both)
+    links, busy = _spread(both)
     try:
         start = F.struct(F.col("vertex").alias("from"), F.col("vertex").alias("to"))
-        values = links.select("vertex").distinct().withColumn("value", start).checkpoint()
+        values = links.select("vertex").distinct().select("vertex", start.alias("value"), F.lit(True).alias("fell")).checkpoint()
         while True:
-            copies = values.select("vertex", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+            # What a vertex offered before is known to its neighbours, so only those whose value fell offer it.
             offered = (
-                links.join(copies, ["vertex", "salt"])
+                links.join(_copies(values.where("fell"), busy), ["vertex", "salt"])
                 .groupBy(F.col("other").alias("vertex"))
                 .agg(F.min(F.when(F.col("onward"), F.col("value.from"))).alias("before"), F.min(F.when(~F.col("onward"), F.col("value.to"))).alias("behind"))
             )
@@ -127,7 +141,7 @@ def _least_ends(edges: DataFrame) -> DataFrame:
                 values.join(offered, "vertex", "left")
                 .select("vertex", lower.alias("lower"), (lower != F.col("value")).alias("fell"))
                 .observe(state, F.count(F.when(F.col("fell"), 1)).alias("fell"))
-                .select("vertex", F.col("lower").alias("value"))
+                .select("vertex", F.col("lower").alias("value"), "fell")
                 .checkpoint()
             )
             if not state.get["fell"]:
@@ -136,6 +150,16 @@ def _least_ends(edges: DataFrame) -> DataFrame:
         links.unpersist()
 
 
+def _between_passed(links: DataFrame) -> DataFrame:
+    """The links (vertex, other) without those from a vertex that none leads to, or to one that none leads from.
+
+    No such link lies on a cycle.
+    """
+    led_to = links.select(F.col("other").alias("vertex")).distinct()
+    led_from = links.select(F.col("vertex").alias("other")).distinct()
+    return links.join(led_to, "vertex", "left_semi").join(led_from, "other", "left_semi").select("vertex", "other")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)``: groups of vertices that all reach each other, named by their smallest vertex.
 
@@ -145,19 +169,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     group of its own. A round takes as many steps as the longest of the shortest paths that it follows.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     known = vertices(edges).select("vertex", F.lit(None).cast("string").alias("component")).checkpoint()
-    left = edges.where("src <> dst").select(F.col("src").alias("vertex"), F.col("dst").alias("other")).distinct().checkpoint()
+    left = edges.where("src <> dst").select(F.col("src").alias("vertex"), F.col("dst").alias("other")).distinct()
+    left = _between_passed(left).checkpoint()
     while not left.isEmpty():
         ends = _least_ends(left)
         found = ends.where(F.col("from") == F.col("to")).select("vertex", F.col("from").alias("found"))
         known = known.join(found, "vertex", "left").select("vertex", F.coalesce("component", "found").alias("component")).checkpoint()
         open_ends = ends.where(F.col("from") != F.col("to")).select("vertex", F.struct("from", "to").alias("value"))
-        links = _spread(left)
+        links, busy = _spread(left)
         try:
             # Each link meets the values of both its ends: one comes with the link, the other by a look at its target.
-            copies = open_ends.select("vertex", "value", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-            starts = links.join(copies, ["vertex", "salt"]).select("vertex", "other", "value")
-            left = starts.join(open_ends.select(F.col("vertex").alias("other"), "value"), ["other", "value"]).select("vertex", "other").checkpoint()
+            starts = links.join(_copies(open_ends, busy), ["vertex", "salt"]).select("vertex", "other", "value")
+            left = starts.join(open_ends.select(F.col("vertex").alias("other"), "value"), ["other", "value"]).select("vertex", "other")
+            left = _between_passed(left).checkpoint()
         finally:
             links.unpersist()
     return known.select("vertex", F.coalesce("component", "vertex").alias("component"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from kestrel.operators import structure
 from kestrel.operators.structure import core_numbers, strong_components, triangle_counts
 
 
@@ -31,6 +32,15 @@ def _reach(edges: list[tuple[str, str]], start: str) -> set[str]:
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_structure_matches_plain_versions(spark, seed):
+    _check_structure(spark, seed)
+
+
+def test_structure_with_spread_vertices(spark, monkeypatch):
+    monkeypatch.setattr(structure, "_MANY_LINKS", 10)
+    _check_structure(spark, 3)
+
+
+def _check_structure(spark, seed):
     edges = _graph(seed)
     nodes = {v for edge in edges for v in edge}
     near = {v: {b if a == v else a for a, b in edges if v in (a, b) and a != b} for v in nodes}
@@ -57,3 +67,13 @@ def test_structure_matches_plain_versions(spark, seed):
 def test_empty_graph(spark):
     frame = spark.createDataFrame([], "src string, dst string")
     assert [job(frame).count() for job in (triangle_counts, core_numbers, strong_components)] == [0, 0, 0]
+
+
+def test_links_off_every_cycle_are_left_out_of_the_rounds(spark, monkeypatch):
+    followed = []
+    least_ends = structure._least_ends
+    monkeypatch.setattr(structure, "_least_ends", lambda links: followed.append({tuple(r) for r in links.collect()}) or least_ends(links))
+    edges = [("a", "b"), ("b", "a"), ("b", "sink"), ("source", "a"), ("source", "sink")]
+    found = dict(map(tuple, strong_components(spark.createDataFrame(edges, "src string, dst string")).collect()))
+    assert found == {"a": "a", "b": "a", "sink": "sink", "source": "source"}
+    assert followed == [{("a", "b"), ("b", "a")}]
