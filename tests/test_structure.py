@@ -77,3 +77,14 @@ def test_links_off_every_cycle_are_left_out_of_the_rounds(spark, monkeypatch):
     found = dict(map(tuple, strong_components(spark.createDataFrame(edges, "src string, dst string")).collect()))
     assert found == {"a": "a", "b": "a", "sink": "sink", "source": "source"}
     assert followed == [{("a", "b"), ("b", "a")}]
+
+
+def test_only_vertices_with_many_links_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(structure, "_MANY_LINKS", 10)
+    seen = []
+    copies = structure._copies
+    monkeypatch.setattr(structure, "_copies", lambda values, busy: seen.append(copies(values, busy).count()) or copies(values, busy))
+    edges = [(str(i), "hub") for i in range(20)]
+    found = core_numbers(spark.createDataFrame(edges, "src string, dst string"))
+    assert {r["core"] for r in found.collect()} == {1}
+    assert set(seen) == {20 + structure.SALTS}
