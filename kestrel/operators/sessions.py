@@ -18,13 +18,14 @@ def with_session_start(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> Dat
     """Add ``session_start`` to events (user_id, ts): the time of the first event of their session.
 
     An event belongs to the session of the one before if it comes at most the gap later. Only distinct times are
-    put in order, day by day, so a very busy user is not one task.
+    put in order, day by day, so a very busy user is not one task. No join is a broadcast: a stream repeats them in
+    every batch, and all its events would pass through the driver.
     """
     times = events.select("user_id", "ts").distinct()
     paused = running_max(times, ["user_id"], "ts", F.col("ts"), "previous", current=False)
     opens = F.when(F.col("previous").isNull() | (F.col("ts") > F.col("previous") + minutes(gap_minutes)), F.col("ts"))
     started = running_max(paused, ["user_id"], "ts", opens, "session_start").drop("previous")
-    return events.join(started, ["user_id", "ts"])
+    return events.join(started.hint("merge"), ["user_id", "ts"])
 
 
 def sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

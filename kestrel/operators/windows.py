@@ -202,7 +202,8 @@ def running_max(
     before = Window.partitionBy(*[F.col("_key")[c] for c in group_cols]).orderBy(F.col("_key")["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy("_key").agg(F.max("_value").alias("_last")).select("_key", F.max("_last").over(before).alias("_before"))
     within = sliced.withColumn("_within", F.max("_value").over(running))
-    return within.join(slices, "_key").select(*df.columns, F.greatest("_within", "_before").alias(out))
+    # Slices are nearly as many as rows where groups are small, so they never pass through the driver in a broadcast.
+    return within.join(slices.hint("merge"), "_key").select(*df.columns, F.greatest("_within", "_before").alias(out))
 
 
 def rows_below(df: DataFrame, value_col: str) -> DataFrame:

@@ -38,7 +38,7 @@ def sessions_stream(spark: SparkSession, source: str, table: str, checkpoint: st
             latest = started.agg(F.max("ts").alias("latest"))
             found = _summed(started).crossJoin(F.broadcast(latest))
             over = found.where(F.col("latest") > F.col("session_end") + minutes(GAP_MINUTES)).drop("latest")
-            still = started.join(over, ["user_id", "session_start"], "left_anti").select("user_id", "ts", "event_id")
+            still = started.join(over.hint("merge"), ["user_id", "session_start"], "left_anti").select("user_id", "ts", "event_id")
             publish(session, table, str(batch_id), {"open": still, "closed": over})
         finally:
             started.unpersist()

@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from kestrel.operators.sessions import active_counts, sessions
+from kestrel.operators.sessions import active_counts, sessions, with_session_start
 from kestrel.streaming.events import EVENT_SCHEMA, sessions_stream
 
 
@@ -23,6 +23,11 @@ def test_a_pause_of_exactly_the_gap_keeps_the_session(spark):
     assert got == {(1, _at(0), _at(30), 2), (1, _at(60.5), _at(61), 1), (2, _at(5), _at(5), 1)}
 
 
+def test_events_never_pass_through_the_driver(spark):
+    events = spark.createDataFrame([(1, _at(0), 1), (1, _at(50), 2)], "user_id int, ts timestamp_ntz, event_id int")
+    assert "Broadcast" not in with_session_start(events)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_active_counts_cover_all_time_once(spark):
     rnd = random.Random(2)
     spans = [(a := rnd.randint(0, 5000), a + rnd.randint(1, 400)) for _ in range(40)] + [(100, 200), (200, 300)]
