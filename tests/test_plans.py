@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kestrel.plans import retail, text
+from kestrel.streaming.retail import on_time
 
 
 def _plan(df) -> str:
@@ -35,3 +36,9 @@ def test_max_quantity_ties_broadcasts_one_value(spark, sf001):
 def test_top_products_limits_ranks_before_shuffle(spark, sf001):
     plan = retail.top_products_per_country(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_invoice_times_are_parsed_once_for_each_line(spark, sf001):
+    for lines in (retail.late_lines(spark, sf001), on_time(retail.lines_of(spark, sf001))):
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("[0-9]{4}") == 1
