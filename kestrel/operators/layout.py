@@ -4,15 +4,32 @@ functions that see a whole partition."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel import sinks
+from kestrel.session import scratch_path
+
 
 def cluster_by(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition into ``n`` partitions so equal keys (NULL included) share one."""
-    return df.repartition(n, *keys)
+    """Hash-partition into ``n`` partitions so equal keys (NULL included) share one.
+
+    The rows are written at once to a scratch folder, one sub-folder per partition,
+    where several tasks share a frequent key. Each partition then reads its sub-folder:
+    Parquet columns are much smaller than the same rows in a shuffle.
+    """
+    folder = scratch_path(df.sparkSession, "clustered")
+    number = F.col("_partition")
+    numbered = df.withColumn("_partition", F.pmod(F.hash(*keys), F.lit(n)))
+    sinks.write_parquet(numbered, folder, partition_by=["_partition"])
+    stored = df.sparkSession.read.schema(numbered.schema).parquet(folder)
+    # Spark puts a union of nothing but single partitions into one partition. Rows without a number
+    # do not exist, but a scan for them is not a single partition and keeps the others apart.
+    parts = [stored.where(number == i).coalesce(1) for i in range(n)]
+    return reduce(DataFrame.union, parts, stored.where(number.isNull())).drop("_partition")
 
 
 def balance(df: DataFrame, n: int) -> DataFrame:

@@ -191,6 +191,25 @@ def test_cluster_balance_compact(spark):
     assert "Coalesce 4" in plan and "RoundRobinPartitioning(4)" not in plan
 
 
+def test_cluster_by_shares_a_frequent_key_between_writers(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    df = spark.range(40000, numPartitions=8).selectExpr("if(id % 4 = 0, id % 100, null) k", "uuid() v").localCheckpoint()
+    spark.conf.set(name, "100kb")
+    try:
+        clustered = layout.cluster_by(df, 16, ["k"])
+    finally:
+        spark.conf.set(name, before)
+    assert clustered.rdd.getNumPartitions() == 16 and clustered.columns == df.schema.names == ["k", "v"]
+    tagged = layout.with_partition_index(clustered).withColumn("file", F.input_file_name())
+    per_key = tagged.groupBy("k").agg(F.countDistinct("partition_index").alias("parts"), F.countDistinct("file").alias("files"))
+    found = {r["k"]: (r["parts"], r["files"]) for r in per_key.collect()}
+    assert len(found) == 26 and all(parts == 1 for parts, _ in found.values())
+    assert found[None][1] > 1
+    assert clustered.exceptAll(df).count() == 0 and clustered.count() == 40000
+    assert layout.cluster_by(df.where("k < 0"), 4, ["k"]).collect() == []
+
+
 def test_sort_within_partitions_has_no_global_exchange(spark, sf001):
     from kestrel.plans import retail
 
